@@ -16,8 +16,12 @@ def passed_quality(flag: str = "q_flag") -> Column:
 
 
 def is_element(elements: Sequence[str] = TEMPERATURE_ELEMENTS, col: str = "element") -> Column:
-    """Exact, case- and space-sensitive membership test; NULL elements fail."""
-    return F.coalesce(F.col(col).isin(*elements), F.lit(False))
+    """Exact, case- and space-sensitive membership test; NULL elements fail.
+
+    A NULL element yields NULL, which filters and conditional counts treat as
+    false; the plain ``IN`` is kept so that it is pushed down to the file scan.
+    """
+    return F.col(col).isin(*elements)
 
 
 def good_observation(
@@ -31,4 +35,4 @@ def loosely_element(
     elements: Sequence[str] = TEMPERATURE_ELEMENTS, col: str = "element"
 ) -> Column:
     """Membership after trimming and upper-casing: the rows that were meant as ``elements``."""
-    return F.coalesce(F.upper(F.trim(F.col(col))).isin(*elements), F.lit(False))
+    return F.upper(F.trim(F.col(col))).isin(*elements)

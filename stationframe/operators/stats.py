@@ -109,7 +109,10 @@ def equal_width_histogram(
     hi = values.select(F.max("x")).scalar()
     bucket = F.width_bucket(F.col("x"), lo, hi, F.lit(bins))
     binned = values.select(
-        F.coalesce(F.least(bucket - 1, F.lit(bins - 1)), F.lit(0)).cast("int").alias("bin")
+        F.when(hi == lo, F.lit(0))
+        .otherwise(F.least(bucket - 1, F.lit(bins - 1)))
+        .cast("int")
+        .alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     width = (hi - lo) / F.lit(float(bins))
