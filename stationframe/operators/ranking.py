@@ -81,19 +81,30 @@ def value_ranks(df: DataFrame, cols: Sequence[str], buckets: int = RANK_BUCKETS)
     )
 
 
-def with_average_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+# Largest rank table (distinct values over all ranked columns) that is broadcast to
+# the rows; about 40 bytes a value, so at most some 40 MB per executor.
+MAX_BROADCAST_VALUES = 1_000_000
+
+
+def with_average_ranks(
+    df: DataFrame, cols: Sequence[str], max_broadcast: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
     """Replace each of ``cols`` by its average rank among all rows (NULL stays NULL).
 
-    The rank table has one row per distinct value; where it is small the joins
-    back to the rows are broadcast at run time, otherwise they shuffle on the value
-    and adaptive execution splits a value that holds many rows.
+    The rank table (one row per distinct value and column) is checkpointed once,
+    so the joins back to the rows do not recompute it. Its row count is checked:
+    up to ``max_broadcast`` values it is broadcast to the rows, otherwise the joins
+    shuffle on the value and adaptive execution splits a value holding many rows.
     """
-    ranks = value_ranks(df, cols)
+    ranks = value_ranks(df, cols).checkpoint(eager=True)
+    broadcastable = ranks.count() <= max_broadcast
     out = df
     for c in cols:
         ranked = ranks.where(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(f"__value_{c}"), F.col("rank").alias(f"__rank_{c}")
         )
+        if broadcastable:
+            ranked = F.broadcast(ranked)
         out = out.join(ranked, F.col(c).cast("double") == F.col(f"__value_{c}"), "left")
     return out.select(
         *[F.col(f"__rank_{c}").alias(c) if c in cols else F.col(c) for c in df.columns]
@@ -117,6 +128,8 @@ def spearman_cells(df: DataFrame, cols: Sequence[str], materialize: bool = True)
 
 # Cells each group is hashed into before row numbers are assigned.
 POSITION_BUCKETS = 1024
+# Largest offset table (groups x cells) that is broadcast back to the rows.
+MAX_BROADCAST_CELLS = 1_000_000
 
 
 def dense_positions(
@@ -133,7 +146,8 @@ def dense_positions(
     hash of ``key_cols``; the cell sizes (at most groups x buckets rows) give each
     cell its offset, and rows are numbered inside their cell, so no single task
     holds a whole group even when one value holds most rows. Within a value the
-    order is by cell, then by ``key_cols``.
+    order is by cell, then by ``key_cols``. The offset table is checkpointed and,
+    when its checked size allows, broadcast to the rows.
     """
     keyed = df.withColumn(
         "_cell", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
@@ -142,7 +156,9 @@ def dense_positions(
     before = Window.orderBy(order_col, "_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         order_col, "_cell", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off")
-    )
+    ).checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_CELLS:
+        offsets = F.broadcast(offsets)
     inside = Window.partitionBy(order_col, "_cell").orderBy(*key_cols)
     numbered = keyed.withColumn("_rn", F.row_number().over(inside))
     return numbered.join(offsets, [order_col, "_cell"]).select(

@@ -164,18 +164,21 @@ def extreme_events(obs: DataFrame) -> DataFrame:
     days = days.withColumn("value", F.col("raw_mean") / divisor).withColumn(
         "Month", month_of("date")
     )
-    threshold_events = None
-    for event, element, op, limit, _ in EXTREME_THRESHOLDS:
+    event = threshold = None
+    for name, element, op, limit, _ in EXTREME_THRESHOLDS:
         crossed = F.col("value") >= limit if op == ">=" else F.col("value") <= limit
-        hits = days.where((F.col("element") == element) & crossed).select(
-            "station_id",
-            "date",
-            F.lit(event).alias("event"),
-            "element",
-            "value",
-            F.lit(float(limit)).alias("threshold"),
+        hit = (F.col("element") == element) & crossed
+        event = F.when(hit, F.lit(name)) if event is None else event.when(hit, F.lit(name))
+        threshold = (
+            F.when(hit, F.lit(float(limit)))
+            if threshold is None
+            else threshold.when(hit, F.lit(float(limit)))
         )
-        threshold_events = hits if threshold_events is None else threshold_events.unionByName(hits)
+    threshold_events = (
+        days.select("station_id", "date", event.alias("event"), "element", "value",
+                    threshold.alias("threshold"))
+        .where(F.col("event").isNotNull())
+    )
 
     temps = days.where(F.col("element").isin(*TEMPERATURE_ELEMENTS))
     climate = (
