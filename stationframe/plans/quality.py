@@ -215,3 +215,85 @@ def extreme_events(obs: DataFrame) -> DataFrame:
 def extreme_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme weather events in the station observations (see ``extreme_events``)."""
     return extreme_events(load_observations(spark, data_dir))
+
+
+# ---------------------------------------------------------------- coverage and arrival
+
+# A delivered line is late when it arrives this many days or more after its day.
+LATE_DAYS = 20
+ARRIVAL_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: first and last observed day, and how complete its temperature days are.
+
+    Over good TMAX/TMIN rows with a valid day: ``days`` with any temperature,
+    ``complete_days`` with both elements (the station's rows in the daily table),
+    ``tmax_days`` and ``tmin_days``, and ``completeness`` = complete_days / days.
+    Rows are pre-aggregated per station-day, then per station, so a station
+    delivering a tenth of all rows adds only partial sums to the shuffles.
+    """
+    obs = load_observations(spark, data_dir)
+    usable = obs.where(
+        good_observation(TEMPERATURE_ELEMENTS)
+        & F.col("station_id").isNotNull()
+        & F.col("date_int").rlike(COMPACT_DATE_PATTERN)
+        & F.col("value").isNotNull()
+    )
+    days = (
+        usable.groupBy("station_id", "date_int")
+        .agg(
+            F.count_if(F.col("element") == "TMAX").alias("_tmax"),
+            F.count_if(F.col("element") == "TMIN").alias("_tmin"),
+        )
+        .withColumn("date", parse_compact_date("date_int"))
+        .where(F.col("date").isNotNull())
+    )
+    return (
+        days.groupBy("station_id")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("days"),
+            F.count_if((F.col("_tmax") > 0) & (F.col("_tmin") > 0)).alias("complete_days"),
+            F.count_if(F.col("_tmax") > 0).alias("tmax_days"),
+            F.count_if(F.col("_tmin") > 0).alias("tmin_days"),
+        )
+        .withColumn("completeness", F.col("complete_days") / F.col("days"))
+    )
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late delivered lines arrive, per month of arrival.
+
+    For every parsed line with a valid day: delay = days from the observed day to
+    the arrival date. Per arrival month (``yyyy-MM``): ``n_lines``, ``n_late``
+    (delay of 20 days or more), ``max_delay`` and approximate median, 90th and
+    99th percentile delays (mergeable sketches, no group held in one task).
+    """
+    from stationframe.sources.lines import parse_obs_lines
+
+    parsed = parse_obs_lines(read_table(spark, data_dir, "obs_lines")).withColumn(
+        "date", parse_compact_date("date_int")
+    )
+    dated = parsed.where(F.col("date").isNotNull()).select(
+        F.date_format("received_at", "yyyy-MM").alias("arrival_month"),
+        F.datediff(F.to_date("received_at"), F.col("date")).alias("delay"),
+    )
+    qs = list(ARRIVAL_QUANTILES)
+    return (
+        dated.groupBy("arrival_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(F.col("delay") >= LATE_DAYS).alias("n_late"),
+            F.max("delay").alias("max_delay"),
+            F.percentile_approx("delay", qs, 10_000).alias("_q"),
+        )
+        .select(
+            "arrival_month",
+            "n_lines",
+            "n_late",
+            "max_delay",
+            *[F.col("_q")[i].alias(f"p{int(q * 100)}_delay") for i, q in enumerate(qs)],
+        )
+    )

@@ -336,3 +336,18 @@ r AS (
                    AND try_cast(p[4] AS INTEGER) IS NOT NULL, false) THEN 'bad_value' END AS reason
   FROM s)
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+STATION_COVERAGE = f"""
+WITH u AS (
+  SELECT * FROM observations
+  WHERE q_flag IS NULL AND element IN ('TMAX', 'TMIN') AND station_id IS NOT NULL
+    AND regexp_full_match(date_int, '[0-9]{{8}}') AND value IS NOT NULL),
+d AS (
+  SELECT station_id, {_date('date_int')} AS date,
+         count_if(element = 'TMAX') AS t_max, count_if(element = 'TMIN') AS t_min
+  FROM u GROUP BY station_id, date_int)
+SELECT station_id, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+       count_if(t_max > 0 AND t_min > 0) AS complete_days, count_if(t_max > 0) AS tmax_days,
+       count_if(t_min > 0) AS tmin_days,
+       count_if(t_max > 0 AND t_min > 0) / count(*) AS completeness
+FROM d WHERE date IS NOT NULL GROUP BY station_id"""

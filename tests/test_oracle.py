@@ -35,6 +35,7 @@ CASES = [
     (analysis.daily_table_write, sql.DAILY_TEMPERATURES),
     (quality.rejected_observations, sql.REJECTED_OBSERVATIONS),
     (quality.duplicate_element_readings, sql.DUPLICATE_ELEMENT_READINGS),
+    (quality.station_coverage, sql.STATION_COVERAGE),
     (quality.readings_rejected, sql.READINGS_REJECTED),
     (quality.malformed_lines, sql.MALFORMED_LINES),
     (readings.pair_means, sql.PAIR_MEANS),

@@ -147,3 +147,19 @@ def test_tmax_histogram_sample_is_bounded(spark, sf001, daily):
     hist = temperature.tmax_histogram_sampled(spark, sf001).collect()
     total = sum(r.n for r in hist)
     assert len(hist) == 30 and 0 < total <= 5000
+
+
+def test_arrival_delays_cover_every_dated_line(spark, sf001):
+    from stationframe.plans.quality import arrival_delays
+    from stationframe.plans.sql import PARSE_OBS_LINES
+
+    rows = arrival_delays(spark, sf001).collect()
+    want = duckdb_frame(
+        sf001,
+        f"SELECT count(*) AS n FROM ({PARSE_OBS_LINES}) "
+        "WHERE regexp_full_match(date_int, '[0-9]{8}') AND try_strptime(date_int, '%Y%m%d') IS NOT NULL",
+    )["n"][0]
+    assert sum(r.n_lines for r in rows) == want
+    for r in rows:
+        assert r.p50_delay <= r.p90_delay <= r.p99_delay <= r.max_delay
+        assert 0 <= r.n_late <= r.n_lines
