@@ -86,12 +86,12 @@ def _close(a, b, tol: float) -> bool:
     return a == b
 
 
-def mismatch(spark_df: pd.DataFrame, oracle_df: pd.DataFrame, tol: float = 1e-7) -> str | None:
+def mismatch(spark_df: pd.DataFrame, expected_df: pd.DataFrame, tol: float = 1e-7) -> str | None:
     """None when both hold the same rows (any order); else a short description."""
-    if list(spark_df.columns) != list(oracle_df.columns):
-        return f"columns differ: {list(spark_df.columns)} vs {list(oracle_df.columns)}"
+    if list(spark_df.columns) != list(expected_df.columns):
+        return f"columns differ: {list(spark_df.columns)} vs {list(expected_df.columns)}"
     a = sorted(_rows(spark_df), key=_key)
-    b = sorted(_rows(oracle_df), key=_key)
+    b = sorted(_rows(expected_df), key=_key)
     if len(a) != len(b):
         return f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):

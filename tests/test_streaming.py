@@ -13,9 +13,9 @@ from stationframe.streaming import feed
 
 T0 = dt.datetime(2024, 1, 2, 4, 0)
 
-# Made-up delivered lines in three arrival rounds; round 3 holds a line months late
+# Made-up delivered lines in three arrival waves; the third holds a line months late
 # for a day already emitted, and a verbatim re-send.
-ROUNDS = [
+WAVES = [
     [
         (1, "d1.csv.gz", 1, T0, "XA1,20240101,TMAX,100,,,S,"),
         (2, "d1.csv.gz", 2, T0, "XA1,20240101,TMIN,-20,,,S,"),
@@ -40,9 +40,9 @@ def _land(spark, landing, rows):
     spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(landing)
 
 
-def _run_rounds(spark, scratch, start):
+def _run_waves(spark, scratch, start):
     landing = os.path.join(scratch, "landing")
-    for rows in ROUNDS:
+    for rows in WAVES:
         _land(spark, landing, rows)
         query = start(feed.read_line_stream(spark, landing))
         query.awaitTermination()
@@ -54,12 +54,12 @@ def _run_rounds(spark, scratch, start):
 
 
 def _batch_lines(spark):
-    return spark.createDataFrame([r for rows in ROUNDS for r in rows], SCHEMA)
+    return spark.createDataFrame([r for rows in WAVES for r in rows], SCHEMA)
 
 
 def test_daily_state_counts_late_and_resent_lines_once(spark, scratch):
     sink, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    _run_rounds(
+    _run_waves(
         spark, scratch, lambda s: feed.start_daily_temperatures(s, sink, ckpt, available_now=True)
     )
     got = {(r.station_id, r.date): (r.TMAX, r.TMIN) for r in feed.read_daily(spark, sink).collect()}
@@ -77,7 +77,7 @@ def test_daily_state_counts_late_and_resent_lines_once(spark, scratch):
 
 def test_parsed_table_appends_each_line_once(spark, scratch):
     table, ckpt = os.path.join(scratch, "parsed"), os.path.join(scratch, "ckpt")
-    _run_rounds(
+    _run_waves(
         spark, scratch, lambda s: feed.start_parsed_observations(s, table, ckpt, available_now=True)
     )
     ids = [r.line_id for r in spark.read.parquet(table).select("line_id").collect()]
@@ -86,7 +86,7 @@ def test_parsed_table_appends_each_line_once(spark, scratch):
 
 def test_rejection_counts_per_file(spark, scratch):
     sink, ckpt = os.path.join(scratch, "files"), os.path.join(scratch, "ckpt")
-    _run_rounds(
+    _run_waves(
         spark, scratch, lambda s: feed.start_rejection_counts(s, sink, ckpt, available_now=True)
     )
     got = {r.file_name: (r.n_lines, r.n_malformed) for r in feed.read_rejection_counts(spark, sink).collect()}
