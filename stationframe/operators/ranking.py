@@ -138,6 +138,7 @@ def dense_positions(
     key_cols: Sequence[str],
     out: str = "pos",
     buckets: int = POSITION_BUCKETS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out``: 1-based positions in one global ascending order of ``order_col``.
 
@@ -146,12 +147,15 @@ def dense_positions(
     hash of ``key_cols``; the cell sizes (at most groups x buckets rows) give each
     cell its offset, and rows are numbered inside their cell, so no single task
     holds a whole group even when one value holds most rows. Within a value the
-    order is by cell, then by ``key_cols``. The offset table is checkpointed and,
-    when its checked size allows, broadcast to the rows.
+    order is by cell, then by ``key_cols``. The input is read twice (cell sizes,
+    then numbering), so by default it is checkpointed once; the offset table is
+    checkpointed too and, when its checked size allows, broadcast to the rows.
     """
     keyed = df.withColumn(
         "_cell", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
     )
+    if materialize:
+        keyed = keyed.checkpoint(eager=True)
     sizes = keyed.groupBy(order_col, "_cell").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(order_col, "_cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

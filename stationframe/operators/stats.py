@@ -101,20 +101,35 @@ def equal_width_histogram(
 
     Bins are numbered from 0; each is closed below and open above except the last,
     which also holds the maximum; empty bins keep n = 0; when min = max every value
-    falls in bin 0. The bounds are scalar subqueries over the same data, so no row
-    reaches the driver, and the per-bin counts are partially aggregated per task.
+    falls in bin 0. Rows are first collapsed to distinct values with counts (a
+    partially aggregated shuffle, so a value held by many rows is one row) and
+    checkpointed; the bounds are one aggregate row of those counts and the bins are
+    summed from them, so the input is aggregated once and only two numbers reach
+    the driver. Empty input gives 30 empty bins over [0, 0].
     """
-    values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    lo = values.select(F.min("x")).scalar()
-    hi = values.select(F.max("x")).scalar()
-    bucket = F.width_bucket(F.col("x"), lo, hi, F.lit(bins))
-    binned = values.select(
-        F.when(hi == lo, F.lit(0))
-        .otherwise(F.least(bucket - 1, F.lit(bins - 1)))
-        .cast("int")
-        .alias("bin")
+    x = F.col(col).cast("double")
+    by_value = (
+        df.select(x.alias("x"))
+        .where(F.col("x").isNotNull())
+        .groupBy("x")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # The value counts are read twice (bounds, bins): keep them once in the shared
+    # checkpoint folder, and bring only their one-row min and max to the driver.
+    by_value = by_value.checkpoint(eager=True)
+    lo_value, hi_value = by_value.agg(F.min("x"), F.max("x")).first()
+    if lo_value is None:
+        lo_value = hi_value = 0.0
+    lo, hi = F.lit(float(lo_value)), F.lit(float(hi_value))
+    if hi_value == lo_value:
+        bin_of = F.lit(0)
+    else:
+        bin_of = F.least(F.width_bucket(F.col("x"), lo, hi, F.lit(bins)) - 1, F.lit(bins - 1))
+    counts = (
+        by_value.select(bin_of.cast("int").alias("bin"), "_n")
+        .groupBy("bin")
+        .agg(F.sum("_n").alias("n"))
     )
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     width = (hi - lo) / F.lit(float(bins))
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (

@@ -161,8 +161,13 @@ def extreme_events(obs: DataFrame) -> DataFrame:
     divisor = F.lit(1.0)
     for _, element, _, _, div in EXTREME_THRESHOLDS:
         divisor = F.when(F.col("element") == element, F.lit(div)).otherwise(divisor)
-    days = days.withColumn("value", F.col("raw_mean") / divisor).withColumn(
-        "Month", month_of("date")
+    # Three consumers read the per-day means (thresholds, climatology, anomalies);
+    # checkpointing them once keeps the raw observations to a single scan.
+    days = (
+        days.withColumn("value", F.col("raw_mean") / divisor)
+        .withColumn("Month", month_of("date"))
+        .drop("raw_mean", "date_int")
+        .checkpoint(eager=True)
     )
     event = threshold = None
     for name, element, op, limit, _ in EXTREME_THRESHOLDS:
