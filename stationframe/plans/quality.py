@@ -302,3 +302,59 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.col("_q")[i].alias(f"p{int(q * 100)}_delay") for i, q in enumerate(qs)],
         )
     )
+
+
+def precipitation_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar month: total precipitation in mm and the days reported.
+
+    Over quality-passed PRCP rows with a station, a valid day and a value, the
+    -9999 missing-value sentinel excluded. A day delivered several times counts
+    once, at the mean of its deliveries, so repeats do not inflate the total.
+    Output: ``station_id, month (yyyy-MM), days, total_mm, max_day_mm``.
+    """
+    obs = load_observations(spark, data_dir)
+    usable = obs.where(
+        F.col("q_flag").isNull()
+        & (F.col("element") == "PRCP")
+        & F.col("station_id").isNotNull()
+        & F.col("date_int").rlike(COMPACT_DATE_PATTERN)
+        & F.col("value").isNotNull()
+        & (F.col("value") != F.lit(MISSING_SENTINEL))
+    )
+    days = (
+        usable.groupBy("station_id", "date_int")
+        .agg((F.avg("value") / F.lit(10.0)).alias("mm"))
+        .withColumn("date", parse_compact_date("date_int"))
+        .where(F.col("date").isNotNull())
+    )
+    return days.groupBy("station_id", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("mm").alias("total_mm"),
+        F.max("mm").alias("max_day_mm"),
+    )
+
+
+def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: its non-empty lines and those that repeat an earlier file's line.
+
+    A line is re-sent when the same text (final carriage return ignored) arrived
+    in a file received earlier. The first arrival of each text is a partially
+    aggregated minimum, joined back on the text; adaptive execution splits a text
+    repeated in many files (such as a stray header). Output: ``file_name,
+    received_at, n_lines, n_resent``.
+    """
+    from stationframe.sources.lines import line_text
+
+    lines = read_table(spark, data_dir, "obs_lines").select(
+        "file_name", "received_at", line_text("line").alias("text")
+    ).where(F.col("text") != F.lit(""))
+    first = lines.groupBy("text").agg(F.min("received_at").alias("first_received"))
+    return (
+        lines.join(first, "text")
+        .groupBy("file_name")
+        .agg(
+            F.min("received_at").alias("received_at"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(F.col("received_at") > F.col("first_received")).alias("n_resent"),
+        )
+    )

@@ -351,3 +351,21 @@ SELECT station_id, min(date) AS first_date, max(date) AS last_date, count(*) AS
        count_if(t_min > 0) AS tmin_days,
        count_if(t_max > 0 AND t_min > 0) / count(*) AS completeness
 FROM d WHERE date IS NOT NULL GROUP BY station_id"""
+
+PRECIPITATION_MONTHLY_TOTALS = f"""
+WITH d AS (
+  SELECT station_id, {_date('date_int')} AS date, avg(value) / 10.0::DOUBLE AS mm
+  FROM observations
+  WHERE q_flag IS NULL AND element = 'PRCP' AND station_id IS NOT NULL
+    AND regexp_full_match(date_int, '[0-9]{{8}}') AND value IS NOT NULL AND value <> -9999
+  GROUP BY station_id, date_int)
+SELECT station_id, strftime(date, '%Y-%m') AS month, count(*) AS days, sum(mm) AS total_mm,
+       max(mm) AS max_day_mm
+FROM d WHERE date IS NOT NULL GROUP BY 1, 2"""
+
+RESENT_LINES = f"""
+WITH l AS (SELECT file_name, received_at, {_TEXT} AS text FROM obs_lines WHERE {_TEXT} <> ''),
+f AS (SELECT text, min(received_at) AS first_received FROM l GROUP BY text)
+SELECT file_name, min(received_at) AS received_at, count(*) AS n_lines,
+       count_if(received_at > first_received) AS n_resent
+FROM l JOIN f USING (text) GROUP BY file_name"""

@@ -36,6 +36,8 @@ CASES = [
     (quality.rejected_observations, sql.REJECTED_OBSERVATIONS),
     (quality.duplicate_element_readings, sql.DUPLICATE_ELEMENT_READINGS),
     (quality.station_coverage, sql.STATION_COVERAGE),
+    (quality.precipitation_monthly_totals, sql.PRECIPITATION_MONTHLY_TOTALS),
+    (quality.resent_lines, sql.RESENT_LINES),
     (quality.readings_rejected, sql.READINGS_REJECTED),
     (quality.malformed_lines, sql.MALFORMED_LINES),
     (readings.pair_means, sql.PAIR_MEANS),
