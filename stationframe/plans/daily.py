@@ -48,12 +48,14 @@ def daily_from_raw_pivot(raw: DataFrame) -> DataFrame:
     The strict day parse is one-to-one on the text it accepts, so each raw row with
     a valid day is exactly one station-day.
     """
-    dated = raw.where(F.col("station_id").isNotNull()).withColumn(
-        "date", parse_compact_date("date_int")
-    )
-    complete = dated.where(
-        F.col("date").isNotNull() & F.col("TMAX").isNotNull() & F.col("TMIN").isNotNull()
+    both = F.col("TMAX").isNotNull() & F.col("TMIN").isNotNull()
+    # The parse is tied to the aggregated values, so the optimizer keeps it after
+    # the aggregation: one parse per complete station-day, spread over the reduce
+    # tasks, instead of one per raw row in the scan tasks.
+    dated = raw.where(F.col("station_id").isNotNull() & both).withColumn(
+        "date", F.when(both, parse_compact_date("date_int"))
     )
+    complete = dated.where(F.col("date").isNotNull())
     return complete.select(
         "station_id",
         "date",
