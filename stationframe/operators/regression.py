@@ -67,6 +67,6 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> Lin
     return LinearModel(tuple(feats), tuple(float(b) for b in beta), intercept, n)
 
 
-def rmse(df: DataFrame, label: str, prediction: str = "prediction") -> Column:
+def rmse(label: str, prediction: str = "prediction") -> Column:
     """Root mean squared error aggregate of ``label - prediction``."""
     return F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), F.lit(2.0))))

@@ -57,7 +57,7 @@ def rejected_temperature_rows(obs: DataFrame) -> DataFrame:
             F.count_if(F.col("element") == "TMIN").alias("_n_tmin"),
         )
         .where((F.col("_n_tmax") > 0) & (F.col("_n_tmin") > 0))
-        .select("station_id", "date_int", F.lit(True).alias("_complete"))
+        .select("station_id", "date_int")
     )
     incomplete = (
         usable.join(complete_days, ["station_id", "date_int"], "left_anti")

@@ -202,7 +202,7 @@ def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean row count and root mean squared error of the all-rows fit."""
     scored = linear_predict(spark, data_dir)
     return scored.agg(
-        F.count(F.lit(1)).alias("n"), rmse(scored, LABEL).alias("rmse")
+        F.count(F.lit(1)).alias("n"), rmse(LABEL).alias("rmse")
     )
 
 
@@ -227,7 +227,7 @@ def rainfall_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_fit_terms(spark: SparkSession, scored: DataFrame, model: LinearModel) -> DataFrame:
     """Estimates of the train fit and its held-out root mean squared error."""
-    test_rmse = scored.where(F.col("split") == "test").agg(rmse(scored, LABEL)).first()[0]
+    test_rmse = scored.where(F.col("split") == "test").agg(rmse(LABEL)).first()[0]
     rows = [*model.terms(), ("test_rmse", test_rmse)]
     return spark.createDataFrame(rows, "term string, value double")
 
