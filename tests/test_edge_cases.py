@@ -231,3 +231,51 @@ def test_fit_rejects_empty_and_collinear(spark):
     )
     with pytest.raises(ValueError):
         fit_least_squares(collinear, ["a", "b"], "y")
+
+
+def test_discovered_pivot_has_one_column_per_code(spark, edge_obs):
+    from stationframe.operators.reshape import discover_elements, pivot_discovered
+
+    good = edge_obs.where(F.col("q_flag").isNull())
+    assert discover_elements(good) == ["PRCP", "TMAX", "TMIN", "tmin"]
+    wide = pivot_discovered(good, ["station_id", "date_int"])
+    assert wide.columns == ["station_id", "date_int", "PRCP", "TMAX", "TMIN", "tmin"]
+    row = wide.where((F.col("station_id") == "A") & (F.col("date_int") == "20240229")).first()
+    assert (row["PRCP"], row["TMAX"], row["TMIN"]) == (30.0, 110.0, -15.0)
+    with pytest.raises(ValueError):
+        discover_elements(good, max_values=3)
+
+
+def test_feature_array_rejects_null_and_nan(spark):
+    from stationframe.operators.features import assemble_array
+
+    ok = spark.createDataFrame([(1.0, 2)], "a double, b int")
+    assert assemble_array(ok, ["a", "b"]).first().features == [1.0, 2.0]
+    for bad in ([(None, 2)], [(float("nan"), 2)]):
+        with pytest.raises(Exception):
+            assemble_array(spark.createDataFrame(bad, "a double, b int"), ["a", "b"]).collect()
+
+
+def test_stage_counts_and_quarantine_on_edge_rows(spark, edge_obs, scratch):
+    from stationframe.plans import temperature
+    from stationframe.plans.quality import rejected_temperature_rows
+
+    edge_obs.write.parquet(os.path.join(scratch, "observations.parquet"))
+    counts = {r.stage: r.n for r in temperature.stage_row_counts(spark, scratch).collect()}
+    assert counts == {"loaded": 14, "good": 10, "raw_pivot": 5, "daily": 2}
+    reasons = sorted(
+        (r.station_id, r.date_int, r.element, r.reason)
+        for r in rejected_temperature_rows(edge_obs).collect()
+    )
+    assert reasons == [
+        ("A", "20241231", "TMAX", "incomplete_day"),
+        ("A", "20241231", "TMIN", "flagged"),
+        ("B", "20240101", "TMAX", "no_value"),
+        ("B", "20240101", "TMIN", "incomplete_day"),
+        ("C", "20230229", "TMAX", "bad_date"),
+        ("C", "20230229", "TMIN", "bad_date"),
+        ("C", "20240601", "TMAX", "flagged"),
+        ("C", "20240601", "tmin", "miscased_element"),
+    ]
+    hot = temperature.tmin_above_tmax(spark, scratch).collect()
+    assert [(r.station_id, r.TMAX, r.TMIN) for r in hot] == [("B", 1.0, 2.0)]
