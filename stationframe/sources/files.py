@@ -7,6 +7,8 @@ never trusted as a copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationframe.sources.schemas import OBSERVATION_SCHEMA
@@ -75,12 +77,27 @@ def is_complete_copy(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS_MARKER)))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing any earlier copy there (never appending)."""
-    df.write.mode("overwrite").format(fmt).save(path)
-
+def write_table(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None
+) -> None:
+    """Write ``df`` to ``path``, replacing any earlier copy there (never appending).
 
-def write_if_absent(spark: SparkSession, df: DataFrame, path: str, fmt: str) -> str:
+    ``partition_by`` lays the copy out in folders by those columns, so later reads
+    that filter on them skip whole folders; by default the copy is unpartitioned.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def write_if_absent(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    fmt: str,
+    partition_by: Sequence[str] | None = None,
+) -> str:
     """Write ``df`` to ``path`` unless a complete copy is already there.
 
     Returns 'skipped' when the target holds a finished copy and 'written' otherwise.
@@ -89,22 +106,26 @@ def write_if_absent(spark: SparkSession, df: DataFrame, path: str, fmt: str) ->
     """
     if is_complete_copy(spark, path):
         return "skipped"
-    write_table(df, path, fmt)
+    write_table(df, path, fmt, partition_by)
     return "written"
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> str:
+def csv_to_parquet(
+    spark: SparkSession, src: str, dst: str, partition_by: Sequence[str] | None = None
+) -> str:
     """Convert CSV observation files to a Parquet folder with every row and all 8 columns.
 
     No cleaning, deduplication or content partitioning. A missing source raises
     before anything is written. Returns the action taken, as ``write_if_absent``.
     """
-    return write_if_absent(spark, read_observations_csv(spark, src), dst, "parquet")
+    return write_if_absent(spark, read_observations_csv(spark, src), dst, "parquet", partition_by)
 
 
-def parquet_to_orc(spark: SparkSession, src: str, dst: str) -> str:
+def parquet_to_orc(
+    spark: SparkSession, src: str, dst: str, partition_by: Sequence[str] | None = None
+) -> str:
     """Rewrite a Parquet copy as an ORC folder with identical rows and columns."""
-    return write_if_absent(spark, read_parquet(spark, src), dst, "orc")
+    return write_if_absent(spark, read_parquet(spark, src), dst, "orc", partition_by)
 
 
 def persist_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -80,3 +80,11 @@ def test_missing_source_fails_and_writes_nothing(spark, scratch):
 def test_unknown_format_is_refused(spark, scratch):
     with pytest.raises(ValueError):
         files.read_copy(spark, "avro", scratch)
+
+
+def test_partitioned_copy_keeps_every_row(spark, csv_dir, scratch):
+    target = os.path.join(scratch, "by_element")
+    assert files.csv_to_parquet(spark, csv_dir, target, partition_by=["element"]) == "written"
+    back = files.read_parquet(spark, target)
+    assert back.count() == len(EDGE_CSV)
+    assert sorted(os.listdir(target))[:2] == ["_SUCCESS", "element=PRCP"]
