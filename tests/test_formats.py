@@ -87,4 +87,5 @@ def test_partitioned_copy_keeps_every_row(spark, csv_dir, scratch):
     assert files.csv_to_parquet(spark, csv_dir, target, partition_by=["element"]) == "written"
     back = files.read_parquet(spark, target)
     assert back.count() == len(EDGE_CSV)
-    assert sorted(os.listdir(target))[:2] == ["_SUCCESS", "element=PRCP"]
+    listing = os.listdir(target)
+    assert "_SUCCESS" in listing and "element=PRCP" in listing and "element=TMAX" in listing
