@@ -20,17 +20,29 @@ RANK_BUCKETS = 256
 BOUNDARY_ACCURACY = 10_000
 
 
-def value_ranks(df: DataFrame, cols: Sequence[str], buckets: int = RANK_BUCKETS) -> DataFrame:
+# Up to this many distinct values per column are ranked by one window per column;
+# beyond it, by bucketed prefix sums spread over many tasks.
+MAX_SINGLE_TASK_VALUES = 1_000_000
+
+
+def value_ranks(
+    df: DataFrame,
+    cols: Sequence[str],
+    buckets: int = RANK_BUCKETS,
+    max_single_task: int = MAX_SINGLE_TASK_VALUES,
+) -> DataFrame:
     """Average 1-based ranks of the distinct non-NULL values of each of ``cols``.
 
     Output: ``column_name, value (double), rank``. Tied values share the mean of the
     ranks they span: a value with n copies after c smaller rows ranks
     c + (n + 1) / 2. All columns are ranked in one pass: rows are unpivoted to
     (column, value) and collapsed to value counts with a partially aggregated
-    shuffle, so a value held by a third of the rows is one row here. Each column's
-    values are cut into ``buckets`` ranges at approximate quantiles of its distinct
-    values; each range takes a running sum in its own task, and the range totals,
-    at most ``buckets`` rows per column, give each range its offset.
+    shuffle, so a value held by a third of the rows is one row here, and the counts
+    are checkpointed. When no column has more than ``max_single_task`` distinct
+    values (checked), each column takes one running sum in its own task. Otherwise
+    each column's values are cut into ``buckets`` ranges at approximate quantiles of
+    its distinct values; each range takes a running sum in its own task, and the
+    range totals, at most ``buckets`` rows per column, give each range its offset.
     """
     pairs = F.explode(
         F.array(
@@ -46,7 +58,22 @@ def value_ranks(df: DataFrame, cols: Sequence[str], buckets: int = RANK_BUCKETS)
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
     )
+    widest = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_single_task:
+        running = (
+            Window.partitionBy("column_name")
+            .orderBy("value")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return counts.select(
+            "column_name",
+            "value",
+            (F.sum("_n").over(running) - (F.col("_n") - F.lit(1)) / F.lit(2.0))
+            .cast("double")
+            .alias("rank"),
+        )
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy("column_name").agg(
         F.percentile_approx("value", cuts, BOUNDARY_ACCURACY).alias("_bounds")

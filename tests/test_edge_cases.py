@@ -279,3 +279,21 @@ def test_stage_counts_and_quarantine_on_edge_rows(spark, edge_obs, scratch):
     ]
     hot = temperature.tmin_above_tmax(spark, scratch).collect()
     assert [(r.station_id, r.TMAX, r.TMIN) for r in hot] == [("B", 1.0, 2.0)]
+
+
+def test_bucketed_and_single_task_ranks_agree(spark):
+    import numpy as np
+    import pandas as pd
+
+    from stationframe.operators.ranking import value_ranks
+
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame({"a": rng.integers(0, 500, 4000).astype(float),
+                        "b": rng.normal(size=4000).round(2)})
+    df = spark.createDataFrame(pdf)
+    single = sorted(map(tuple, value_ranks(df, ["a", "b"]).collect()))
+    bucketed = sorted(map(tuple, value_ranks(df, ["a", "b"], buckets=16, max_single_task=0).collect()))
+    assert single == bucketed
+    want = pdf["a"].rank(method="average")
+    got = dict((v, r) for c, v, r in single if c == "a")
+    assert all(got[v] == pytest.approx(r) for v, r in zip(pdf["a"], want))
