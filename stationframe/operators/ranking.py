@@ -7,6 +7,7 @@ offsets of small (group, bucket) cells plus a row number within each cell.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -25,17 +26,16 @@ BOUNDARY_ACCURACY = 10_000
 MAX_SINGLE_TASK_VALUES = 1_000_000
 
 
-def value_ranks(
+def value_positions(
     df: DataFrame,
     cols: Sequence[str],
     buckets: int = RANK_BUCKETS,
     max_single_task: int = MAX_SINGLE_TASK_VALUES,
 ) -> DataFrame:
-    """Average 1-based ranks of the distinct non-NULL values of each of ``cols``.
+    """Distinct non-NULL values of each of ``cols`` with their count and running count.
 
-    Output: ``column_name, value (double), rank``. Tied values share the mean of the
-    ranks they span: a value with n copies after c smaller rows ranks
-    c + (n + 1) / 2. All columns are ranked in one pass: rows are unpivoted to
+    Output: ``column_name, value (double), n, cum``, where ``cum`` counts the rows
+    with a value up to and including this one. All columns are handled in one pass: rows are unpivoted to
     (column, value) and collapsed to value counts with a partially aggregated
     shuffle, so a value held by a third of the rows is one row here, and the counts
     are checkpointed. When no column has more than ``max_single_task`` distinct
@@ -70,9 +70,8 @@ def value_ranks(
         return counts.select(
             "column_name",
             "value",
-            (F.sum("_n").over(running) - (F.col("_n") - F.lit(1)) / F.lit(2.0))
-            .cast("double")
-            .alias("rank"),
+            F.col("_n").alias("n"),
+            F.sum("_n").over(running).alias("cum"),
         )
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy("column_name").agg(
@@ -102,10 +101,51 @@ def value_ranks(
     return local.join(F.broadcast(offsets), ["column_name", "_b"]).select(
         "column_name",
         "value",
-        (F.col("_off") + F.col("_cum") - (F.col("_n") - F.lit(1)) / F.lit(2.0))
-        .cast("double")
-        .alias("rank"),
+        F.col("_n").alias("n"),
+        (F.col("_off") + F.col("_cum")).alias("cum"),
+    )
+
+
+def value_ranks(
+    df: DataFrame,
+    cols: Sequence[str],
+    buckets: int = RANK_BUCKETS,
+    max_single_task: int = MAX_SINGLE_TASK_VALUES,
+) -> DataFrame:
+    """Average 1-based ranks of the distinct non-NULL values of each of ``cols``.
+
+    Output: ``column_name, value (double), rank``. Tied values share the mean of the
+    ranks they span: a value with n copies and running count c ranks c - (n - 1) / 2.
+    """
+    positions = value_positions(df, cols, buckets, max_single_task)
+    return positions.select(
+        "column_name",
+        "value",
+        (F.col("cum") - (F.col("n") - F.lit(1)) / F.lit(2.0)).cast("double").alias("rank"),
+    )
+
+
+def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float]) -> DataFrame:
+    """Exact lower quantiles of ``col``: for each q, the value x(k) with k = ceil(q * N).
+
+    Output: ``q, value`` (value NULL when there are no rows). Built from the
+    distributed running counts of ``value_positions``, so the answer is the same
+    for any input order or partitioning; only N, one number, reaches the driver.
+    """
+    positions = value_positions(df, [col])
+    total = positions.agg(F.max("cum")).first()[0] or 0
+    targets = [(float(q), max(1, math.ceil(float(q) * total))) for q in quantiles]
+    pairs = F.array(
+        *[F.struct(F.lit(q).alias("q"), F.lit(k).alias("k")) for q, k in targets]
+    )
+    picked = (
+        positions.select("value", "cum", F.explode(pairs).alias("_t"))
+        .where(F.col("cum") >= F.col("_t.k"))
+        .groupBy(F.col("_t.q").alias("q"))
+        .agg(F.min("value").alias("value"))
     )
+    spine = df.sparkSession.createDataFrame([(q,) for q, _ in targets], "q double")
+    return spine.join(F.broadcast(picked), "q", "left").select("q", "value")
 
 
 # Largest rank table (distinct values over all ranked columns) that is broadcast to

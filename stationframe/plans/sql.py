@@ -369,3 +369,10 @@ f AS (SELECT text, min(received_at) AS first_received FROM l GROUP BY text)
 SELECT file_name, min(received_at) AS received_at, count(*) AS n_lines,
        count_if(received_at > first_received) AS n_resent
 FROM l JOIN f USING (text) GROUP BY file_name"""
+
+APPROX_TMAX_QUANTILES = f"""WITH {_DAILY},
+s AS (SELECT TMAX, row_number() OVER (ORDER BY TMAX) AS k FROM daily),
+n AS (SELECT count(*) AS n FROM daily),
+qs AS (SELECT unnest([0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]::DOUBLE[]) AS q)
+SELECT qs.q, s.TMAX AS tmax
+FROM qs CROSS JOIN n JOIN s ON s.k = greatest(1, ceil(qs.q * n.n))::BIGINT"""

@@ -17,12 +17,12 @@ from stationframe.functions.dates import month_of, parse_compact_date
 from stationframe.functions.quality import good_observation
 from stationframe.functions.values import scale_tenths as tenths_to_units
 from stationframe.operators import cleaning
-from stationframe.operators.ranking import dense_positions, spearman_cells
+from stationframe.operators.ranking import dense_positions, exact_quantiles, spearman_cells
 from stationframe.operators.reshape import pivot_discovered
 from stationframe.operators.sampling import bernoulli_sample, capped
 from stationframe.operators.stats import (
+    DEFAULT_QUANTILES,
     approx_distinct_count,
-    approx_quantiles,
     equal_width_histogram,
     pearson_cells,
     strength_label,
@@ -244,9 +244,14 @@ def tmax_histogram_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_tmax_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of the daily maximum (rank error about 0.01%)."""
-    return approx_quantiles(daily_table(spark, data_dir), "TMAX").withColumnRenamed(
-        "TMAX", "tmax"
+    """Percentiles of the daily maximum at q = 1, 5, 25, 50, 75, 95 and 99%.
+
+    Computed exactly from distributed running counts of the distinct values, which
+    is within any stated rank error and the same for any input order; a mergeable
+    sketch (``operators.stats.approx_quantiles``) would depend on the merge order.
+    """
+    return exact_quantiles(daily_table(spark, data_dir), "TMAX", DEFAULT_QUANTILES).select(
+        "q", F.col("value").alias("tmax")
     )
 
 

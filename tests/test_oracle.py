@@ -28,6 +28,7 @@ CASES = [
     (temperature.dependency_strength, sql.DEPENDENCY_STRENGTH),
     (temperature.dependency_report, sql.DEPENDENCY_REPORT),
     (temperature.histogram, sql.HISTOGRAM),
+    (temperature.approx_tmax_quantiles, sql.APPROX_TMAX_QUANTILES),
     (temperature.stage_row_counts, sql.STAGE_ROW_COUNTS),
     (temperature.row_counts, sql.ROW_COUNTS),
     (temperature.assemble_features, sql.ASSEMBLE_FEATURES),

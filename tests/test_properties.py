@@ -163,3 +163,17 @@ def test_arrival_delays_cover_every_dated_line(spark, sf001):
     for r in rows:
         assert r.p50_delay <= r.p90_delay <= r.p99_delay <= r.max_delay
         assert 0 <= r.n_late <= r.n_lines
+
+
+def test_quantiles_are_exact_and_order_free(spark, sf001, daily):
+    import numpy as np
+
+    from stationframe.operators.ranking import exact_quantiles
+
+    xs = np.sort(np.array([r.TMAX for r in daily.select("TMAX").collect()]))
+    got = {r.q: r.tmax for r in temperature.approx_tmax_quantiles(spark, sf001).collect()}
+    for q, v in got.items():
+        assert v == xs[max(1, math.ceil(q * len(xs))) - 1]
+    shuffled = daily.orderBy(F.rand(5)).repartition(7)
+    again = {r.q: r.value for r in exact_quantiles(shuffled, "TMAX", list(got)).collect()}
+    assert again == got
