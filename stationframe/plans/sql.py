@@ -316,7 +316,8 @@ def _field(i: int) -> str:
 PARSE_OBS_LINES = f"""
 WITH l AS (
   SELECT line_id, file_name, received_at,
-         string_split(regexp_replace({_TEXT}, '^\\x{{FEFF}}', ''), ',') AS p
+         string_split(CASE WHEN line_no = 1 THEN regexp_replace({_TEXT}, '^\\x{{FEFF}}', '')
+                           ELSE {_TEXT} END, ',') AS p
   FROM obs_lines WHERE {_TEXT} <> '')
 SELECT line_id, file_name, received_at,
        {_field(1)} AS station_id, {_field(2)} AS date_int, {_field(3)} AS element,

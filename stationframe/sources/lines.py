@@ -2,9 +2,10 @@
 
 A delivered line is one line of a headerless comma-separated daily delta file in
 the 8-field observation layout. Parsing follows what a CSV reader does with such a
-line: a final carriage return and a leading byte-order mark are dropped, empty and
-``""`` fields are NULL, other text is kept as written, a value that is not a 32-bit
-integer is NULL, missing fields are NULL and extra fields are ignored.
+line: a final carriage return, and a byte-order mark before a file's first line,
+are dropped; empty and ``""`` fields are NULL, other text is kept as written, a
+value that is not a 32-bit integer is NULL, missing fields are NULL and extra
+fields are ignored.
 """
 
 from __future__ import annotations
@@ -32,9 +33,17 @@ def _field(fields: Column, i: int) -> Column:
     return F.when((raw == F.lit("")) | (raw == F.lit('""')), F.lit(None)).otherwise(raw)
 
 
-def parsed_fields(line: str | Column = "line") -> list[Column]:
-    """The 8 observation columns parsed from a line, as typed column expressions."""
-    text = F.regexp_replace(line_text(line), LEADING_BOM, "")
+def parsed_fields(
+    line: str | Column = "line", first_line: Column | None = None
+) -> list[Column]:
+    """The 8 observation columns parsed from a line, as typed column expressions.
+
+    ``first_line`` marks the first line of its file; a byte-order mark is dropped
+    there only, as a CSV reader drops it only at the start of a file.
+    """
+    text = line_text(line)
+    if first_line is not None:
+        text = F.when(first_line, F.regexp_replace(text, LEADING_BOM, "")).otherwise(text)
     fields = F.split(text, ",", -1)
     cols = []
     for i, name in enumerate(OBSERVATION_COLUMNS):
@@ -52,7 +61,10 @@ def parse_obs_lines(lines: DataFrame) -> DataFrame:
     Re-sent lines stay separate rows. Works on batch and streaming DataFrames.
     """
     return lines.where(line_text("line") != F.lit("")).select(
-        "line_id", "file_name", "received_at", *parsed_fields("line")
+        "line_id",
+        "file_name",
+        "received_at",
+        *parsed_fields("line", F.coalesce(F.col("line_no") == F.lit(1), F.lit(False))),
     )
 
 
