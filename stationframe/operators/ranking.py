@@ -1,8 +1,10 @@
-"""Distributed ranking: average ranks for Spearman, and dense global positions.
+"""Distributed ranking: running counts, average ranks, exact quantiles, positions.
 
-Neither uses a window over the whole table. Ranks are prefix sums over the distinct
-values, computed per value bucket and offset by the bucket totals; positions are
-offsets of small (group, bucket) cells plus a row number within each cell.
+None uses a window over the whole table. Running counts are prefix sums over the
+distinct values of a column, in one task per column while their checked number is
+small and per value bucket, offset by the bucket totals, beyond it. Ranks and
+quantiles are read from those counts. Positions are offsets of small
+(group, cell) cells plus a row number within each cell.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from stationframe.operators.stats import pearson_cells
 RANK_BUCKETS = 256
 # Rank-error parameter of the sketch that places the bucket boundaries.
 BOUNDARY_ACCURACY = 10_000
-
-
 # Up to this many distinct values per column are ranked by one window per column;
 # beyond it, by bucketed prefix sums spread over many tasks.
 MAX_SINGLE_TASK_VALUES = 1_000_000
@@ -35,14 +35,15 @@ def value_positions(
     """Distinct non-NULL values of each of ``cols`` with their count and running count.
 
     Output: ``column_name, value (double), n, cum``, where ``cum`` counts the rows
-    with a value up to and including this one. All columns are handled in one pass: rows are unpivoted to
-    (column, value) and collapsed to value counts with a partially aggregated
-    shuffle, so a value held by a third of the rows is one row here, and the counts
-    are checkpointed. When no column has more than ``max_single_task`` distinct
-    values (checked), each column takes one running sum in its own task. Otherwise
-    each column's values are cut into ``buckets`` ranges at approximate quantiles of
-    its distinct values; each range takes a running sum in its own task, and the
-    range totals, at most ``buckets`` rows per column, give each range its offset.
+    with a value up to and including this one. All columns are handled in one pass:
+    rows are unpivoted to (column, value) and collapsed to value counts with a
+    partially aggregated shuffle, so a value held by a third of the rows is one row
+    here, and the counts are checkpointed. When no column has more than
+    ``max_single_task`` distinct values (checked), each column takes one running sum
+    in its own task. Otherwise each column's values are cut into ``buckets`` ranges
+    at approximate quantiles of its distinct values; each range takes a running sum
+    in its own task, and the range totals, at most ``buckets`` rows per column, give
+    each range its offset.
     """
     pairs = F.explode(
         F.array(
@@ -195,8 +196,9 @@ def spearman_cells(df: DataFrame, cols: Sequence[str], materialize: bool = True)
 
 # Cells each group is hashed into before row numbers are assigned.
 POSITION_BUCKETS = 1024
-# Largest offset table (groups x cells) that is broadcast back to the rows.
-MAX_BROADCAST_CELLS = 1_000_000
+# Largest (group, cell) table: its running offsets are summed in one task and the
+# result is broadcast back to the rows.
+MAX_POSITION_CELLS = 1_000_000
 
 
 def dense_positions(
@@ -215,21 +217,32 @@ def dense_positions(
     cell its offset, and rows are numbered inside their cell, so no single task
     holds a whole group even when one value holds most rows. Within a value the
     order is by cell, then by ``key_cols``. The input is read twice (cell sizes,
-    then numbering), so by default it is checkpointed once; the offset table is
-    checkpointed too and, when its checked size allows, broadcast to the rows.
+    then numbering), so by default it is checkpointed once. The cell table is
+    checkpointed and counted before its offsets are summed in one task and
+    broadcast; an ``order_col`` with so many values that the table exceeds
+    ``MAX_POSITION_CELLS`` rows is refused (sort by range instead).
     """
     keyed = df.withColumn(
         "_cell", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
     )
     if materialize:
         keyed = keyed.checkpoint(eager=True)
-    sizes = keyed.groupBy(order_col, "_cell").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = (
+        keyed.groupBy(order_col, "_cell")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .checkpoint(eager=True)
+    )
+    n_cells = sizes.count()
+    if n_cells > MAX_POSITION_CELLS:
+        raise ValueError(
+            f"{order_col!r} has too many values for dense positions ({n_cells} cells)"
+        )
     before = Window.orderBy(order_col, "_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        order_col, "_cell", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off")
-    ).checkpoint(eager=True)
-    if offsets.count() <= MAX_BROADCAST_CELLS:
-        offsets = F.broadcast(offsets)
+    offsets = F.broadcast(
+        sizes.select(
+            order_col, "_cell", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off")
+        )
+    )
     inside = Window.partitionBy(order_col, "_cell").orderBy(*key_cols)
     numbered = keyed.withColumn("_rn", F.row_number().over(inside))
     return numbered.join(offsets, [order_col, "_cell"]).select(
