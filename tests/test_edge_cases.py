@@ -297,3 +297,32 @@ def test_bucketed_and_single_task_ranks_agree(spark):
     want = pdf["a"].rank(method="average")
     got = dict((v, r) for c, v, r in single if c == "a")
     assert all(got[v] == pytest.approx(r) for v, r in zip(pdf["a"], want))
+
+
+def test_extreme_events_on_built_rows(spark):
+    from stationframe.plans.quality import extreme_events
+
+    # Made-up June for one station: 24 mild days around 20 C and one at 40 C, a
+    # heavy-rain day, and a -9999 sentinel that must be ignored.
+    rows = [("S", f"202406{d:02d}", "TMAX", 190 if d % 2 else 210, None, None, "S", None)
+            for d in range(1, 25)]
+    rows += [
+        ("S", "20240625", "TMAX", 400, None, None, "S", None),
+        ("S", "20240610", "PRCP", 612, None, None, "S", None),
+        ("S", "20240611", "PRCP", -9999, None, None, "S", None),
+        ("S", "20240612", "TMAX", 455, None, "X", "S", None),
+    ]
+    obs = spark.createDataFrame(
+        rows,
+        "station_id string, date_int string, element string, value int, m_flag string, "
+        "q_flag string, s_flag string, obs_time string",
+    )
+    events = {(r.date, r.event): r for r in extreme_events(obs).collect()}
+    assert set(events) == {
+        (dt.date(2024, 6, 25), "extreme_heat"),
+        (dt.date(2024, 6, 25), "warm_anomaly"),
+        (dt.date(2024, 6, 10), "heavy_precipitation"),
+    }
+    assert events[(dt.date(2024, 6, 25), "extreme_heat")].value == 40.0
+    assert events[(dt.date(2024, 6, 10), "heavy_precipitation")].value == pytest.approx(61.2)
+    assert events[(dt.date(2024, 6, 25), "warm_anomaly")].threshold < 40.0
