@@ -192,11 +192,13 @@ def render(root: Node) -> str:
                     page.end_line()
                 page.blank_line()
         elif tag in ("ul", "ol"):
-            page.end_line() if lists else page.blank_line()
+            page.end_line()
             if entering:
                 lists.append([tag, 0, page.prefix])
-            else:
+            elif lists:
                 page.prefix = lists.pop()[2]
+            if len(lists) == entering:
+                page.blank_line()
         elif tag == "li":
             page.end_line()
             if entering and lists:

@@ -11,6 +11,7 @@ from stationframe.llm.html_text import visible_text
 from stationframe.llm.language_id import train_language_model, with_language
 from stationframe.llm.packing import packed_documents
 from stationframe.llm.quality import quality_scores, train_quality_model
+from stationframe.llm.repeated_text import without_repeats
 from stationframe.llm.secret_scan import secrets
 from stationframe.llm.simhash_dedup import near_duplicates
 from stationframe.llm.token_store import read_token_documents, write_token_chunks
@@ -75,6 +76,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occurred before."""
+    found = without_repeats(read_table(spark, data_dir, "documents"), length=100)
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints of three-word shingles, linked at two differing bits or fewer."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)

@@ -91,7 +91,7 @@ def evidence(token: Column) -> Column:
 
     Words reach a ratio of x or more with a probability of exp(-x) at most, so exp(-x) is a
     p-value. It can only get small for long tokens. A token in a single case is read as
-    lower case.
+    lower case. Plain numbers are no evidence.
     """
     one_case = token.rlike("^([^a-z]*|[^A-Z]*)$")
     read = F.when(one_case, F.lower(token)).otherwise(token)
@@ -102,7 +102,8 @@ def evidence(token: Column) -> Column:
     as_word = digits * math.log(DIGIT) + capitals * math.log(CAPITAL) + symbols * math.log(SYMBOL)
     for p, n in in_words.items():
         as_word = as_word + n * math.log(p)
-    return -F.length(token) * F.log(alphabet_size(token).cast("double")) - as_word
+    ratio = -F.length(token) * F.log(alphabet_size(token).cast("double")) - as_word
+    return F.when(digits == F.length(token), F.lit(0.0)).otherwise(ratio)
 
 
 def looks_random(token: Column) -> Column:
@@ -154,6 +155,11 @@ def least_evidence(histogram: dict[int, int], rate: float = FALSE_DISCOVERY_RATE
     return least
 
 
+def _at_least(spans: Column, length: int) -> Column:
+    """The spans whose value has ``length`` characters or more."""
+    return F.filter(spans, lambda s: F.length(s["value"]) >= length)
+
+
 def _joined(spans: Column) -> Column:
     """``kind:start:end`` of an array of (start, rank, kind, end), in that order."""
     return F.array_join(
@@ -193,8 +199,7 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     known = {}
     for rank, (kind, pattern, group, least) in enumerate(FORMATS):
         found = located(text, SHORTCUTS.get(kind, pattern), group)
-        long_enough = F.filter(found, lambda s, least=least: F.length(s["value"]) >= least)
-        known[kind] = as_spans(long_enough, rank, kind)
+        known[kind] = as_spans(_at_least(found, least), rank, kind)
     tokens = F.transform(
         located(text, CANDIDATE),
         lambda s: F.struct(
