@@ -15,7 +15,6 @@ from stationframe.llm.storage import materialize
 # Bytes of the short strings by which long ones are found.
 SEED_BYTES = 20
 BASE = 0x9E3779B97F4A7C15
-MASK = (1 << 64) - 1
 # Windows handled together; places within a stretch must fit in POSITION_BITS.
 STRETCH, POSITION_BITS = 1 << 19, 20
 
@@ -82,13 +81,26 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def _frames(parts: Iterator[dict[str, np.ndarray]], rows: int = 1 << 18) -> Iterator[pd.DataFrame]:
+    """Join small parts into frames of about ``rows`` rows."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part["seed"])
+        if n >= rows:
+            yield pd.DataFrame({k: np.concatenate([p[k] for p in held]) for k in part})
+            held, n = [], 0
+    if held:
+        yield pd.DataFrame({k: np.concatenate([p[k] for p in held]) for k in held[0]})
+
+
 def _groups_of(texts: DataFrame, length: int, stretch: int) -> DataFrame:
     """All window groups: ``seed``, ``content``, ``doc_id``, ``first``, ``last``, ``again``.
 
     ``again`` marks a group that an earlier one of the same text equals.
     """
 
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 data = _bytes(text)
@@ -98,19 +110,18 @@ def _groups_of(texts: DataFrame, length: int, stretch: int) -> DataFrame:
                 content = np.concatenate([p[2] for p in parts])
                 again = np.ones(len(content), bool)
                 again[np.unique(content, return_index=True)[1]] = False
-                yield pd.DataFrame(
-                    {
-                        "seed": np.concatenate([p[1] for p in parts]).view(np.int64),
-                        "content": content.view(np.int64),
-                        "doc_id": doc_id,
-                        "first": np.concatenate([p[0] + p[3] for p in parts]),
-                        "last": np.concatenate([p[0] + p[4] for p in parts]),
-                        "again": again,
-                    }
-                )
+                yield {
+                    "seed": np.concatenate([p[1] for p in parts]).view(np.int64),
+                    "content": content.view(np.int64),
+                    "doc_id": np.full(len(content), doc_id, np.int64),
+                    "first": np.concatenate([p[0] + p[3] for p in parts]).astype(np.int32),
+                    "last": np.concatenate([p[0] + p[4] for p in parts]).astype(np.int32),
+                    "again": again,
+                }
 
     return texts.mapInPandas(
-        groups, "seed long, content long, doc_id long, first int, last int, again boolean"
+        lambda batches: _frames(groups(batches)),
+        "seed long, content long, doc_id long, first int, last int, again boolean"
     )
 
 
@@ -162,7 +173,7 @@ def without_repeats(
         .agg(F.collect_list(F.struct("seed", "first", "last")).alias("groups"))
     )
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["groups"], strict=True):
                 data = _bytes(text)
@@ -172,17 +183,17 @@ def without_repeats(
                     sizes = (last - first + 1)[here]
                     start = np.repeat(first[here] - at - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                     window = Hashes(part).of(start, start + length)
-                    yield pd.DataFrame(
-                        {
-                            "seed": np.repeat(seed[here], sizes),
-                            "content": window.view(np.int64),
-                            "doc_id": doc_id,
-                            "first": start + at,
-                        }
-                    )
+                    yield {
+                        "seed": np.repeat(seed[here], sizes),
+                        "content": window.view(np.int64),
+                        "doc_id": np.full(len(start), doc_id, np.int64),
+                        "first": (start + at).astype(np.int32),
+                    }
 
     single = materialize(
-        texts.join(unsettled, "doc_id").mapInPandas(windows, "seed long, content long, doc_id long, first int"),
+        texts.join(unsettled, "doc_id").mapInPandas(
+            lambda batches: _frames(windows(batches)), "seed long, content long, doc_id long, first int"
+        ),
         "single-windows",
     )
     earliest = materialize(
