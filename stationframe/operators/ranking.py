@@ -1,10 +1,9 @@
 """Distributed ranking: running counts, average ranks, exact quantiles, positions.
 
 None uses a window over the whole table. Running counts are prefix sums over the
-distinct values of a column, in one task per column while their checked number is
-small and per value bucket, offset by the bucket totals, beyond it. Ranks and
-quantiles are read from those counts. Positions are offsets of small
-(group, cell) cells plus a row number within each cell.
+distinct values of a column, taken per value bucket and offset by the bucket totals.
+Ranks and quantiles are read from those counts. Positions are row numbers within
+sorted ranges, offset by the sizes of the ranges before.
 """
 
 from __future__ import annotations
@@ -16,21 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationframe.operators.stats import pearson_cells
+from stationframe.sources.files import persist_table
+from stationframe.sources.tables import fresh_dir
 
 # Number of value ranges the distinct values are split into for the prefix sums.
 RANK_BUCKETS = 256
 # Rank-error parameter of the sketch that places the bucket boundaries.
 BOUNDARY_ACCURACY = 10_000
-# Up to this many distinct values per column are ranked by one window per column;
-# beyond it, by bucketed prefix sums spread over many tasks.
-MAX_SINGLE_TASK_VALUES = 1_000_000
 
 
 def value_positions(
-    df: DataFrame,
-    cols: Sequence[str],
-    buckets: int = RANK_BUCKETS,
-    max_single_task: int = MAX_SINGLE_TASK_VALUES,
+    df: DataFrame, cols: Sequence[str], buckets: int = RANK_BUCKETS
 ) -> DataFrame:
     """Distinct non-NULL values of each of ``cols`` with their count and running count.
 
@@ -38,10 +33,8 @@ def value_positions(
     with a value up to and including this one. All columns are handled in one pass:
     rows are unpivoted to (column, value) and collapsed to value counts with a
     partially aggregated shuffle, so a value held by a third of the rows is one row
-    here, and the counts are checkpointed. When no column has more than
-    ``max_single_task`` distinct values (checked), each column takes one running sum
-    in its own task. Otherwise each column's values are cut into ``buckets`` ranges
-    at approximate quantiles of its distinct values; each range takes a running sum
+    here, and the counts are checkpointed. Each column's values are cut into ``buckets``
+    ranges at approximate quantiles of its distinct values; each range takes a running sum
     in its own task, and the range totals, at most ``buckets`` rows per column, give
     each range its offset.
     """
@@ -61,19 +54,6 @@ def value_positions(
         .agg(F.count(F.lit(1)).alias("_n"))
         .checkpoint(eager=True)
     )
-    widest = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_single_task:
-        running = (
-            Window.partitionBy("column_name")
-            .orderBy("value")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return counts.select(
-            "column_name",
-            "value",
-            F.col("_n").alias("n"),
-            F.sum("_n").over(running).alias("cum"),
-        )
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy("column_name").agg(
         F.percentile_approx("value", cuts, BOUNDARY_ACCURACY).alias("_bounds")
@@ -107,18 +87,13 @@ def value_positions(
     )
 
 
-def value_ranks(
-    df: DataFrame,
-    cols: Sequence[str],
-    buckets: int = RANK_BUCKETS,
-    max_single_task: int = MAX_SINGLE_TASK_VALUES,
-) -> DataFrame:
+def value_ranks(df: DataFrame, cols: Sequence[str], buckets: int = RANK_BUCKETS) -> DataFrame:
     """Average 1-based ranks of the distinct non-NULL values of each of ``cols``.
 
     Output: ``column_name, value (double), rank``. Tied values share the mean of the
     ranks they span: a value with n copies and running count c ranks c - (n - 1) / 2.
     """
-    positions = value_positions(df, cols, buckets, max_single_task)
+    positions = value_positions(df, cols, buckets)
     return positions.select(
         "column_name",
         "value",
@@ -149,30 +124,20 @@ def exact_quantiles(df: DataFrame, col: str, quantiles: Sequence[float]) -> Data
     return spine.join(F.broadcast(picked), "q", "left").select("q", "value")
 
 
-# Largest rank table (distinct values over all ranked columns) that is broadcast to
-# the rows; about 40 bytes a value, so at most some 40 MB per executor.
-MAX_BROADCAST_VALUES = 1_000_000
-
-
-def with_average_ranks(
-    df: DataFrame, cols: Sequence[str], max_broadcast: int = MAX_BROADCAST_VALUES
-) -> DataFrame:
+def with_average_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each of ``cols`` by its average rank among all rows (NULL stays NULL).
 
-    The rank table (one row per distinct value and column) is checkpointed once,
-    so the joins back to the rows do not recompute it. Its row count is checked:
-    up to ``max_broadcast`` values it is broadcast to the rows, otherwise the joins
-    shuffle on the value and adaptive execution splits a value holding many rows.
+    The rank table (one row per distinct value and column) is written once, so Spark
+    picks each join back to the rows from its real size; where a join shuffles on the
+    value, adaptive execution splits a value holding many rows.
     """
-    ranks = value_ranks(df, cols).checkpoint(eager=True)
-    broadcastable = ranks.count() <= max_broadcast
+    spark = df.sparkSession
+    ranks = persist_table(spark, value_ranks(df, cols), fresh_dir(spark, "ranks"))
     out = df
     for c in cols:
         ranked = ranks.where(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(f"__value_{c}"), F.col("rank").alias(f"__rank_{c}")
         )
-        if broadcastable:
-            ranked = F.broadcast(ranked)
         out = out.join(ranked, F.col(c).cast("double") == F.col(f"__value_{c}"), "left")
     return out.select(
         *[F.col(f"__rank_{c}").alias(c) if c in cols else F.col(c) for c in df.columns]
@@ -194,58 +159,33 @@ def spearman_cells(df: DataFrame, cols: Sequence[str], materialize: bool = True)
     return pearson_cells(with_average_ranks(complete, cols), cols)
 
 
-# Cells each group is hashed into before row numbers are assigned.
-POSITION_BUCKETS = 1024
-# Largest (group, cell) table: its running offsets are summed in one task and the
-# result is broadcast back to the rows.
-MAX_POSITION_CELLS = 1_000_000
+# Bits that ``monotonically_increasing_id`` leaves for the row number within a task.
+ROW_BITS = 33
 
 
 def dense_positions(
-    df: DataFrame,
-    order_col: str,
-    key_cols: Sequence[str],
-    out: str = "pos",
-    buckets: int = POSITION_BUCKETS,
-    materialize: bool = True,
+    df: DataFrame, order_col: str, key_cols: Sequence[str], out: str = "pos"
 ) -> DataFrame:
     """Add ``out``: 1-based positions in one global ascending order of ``order_col``.
 
-    Positions are a permutation of 1..N and ``order_col`` never decreases as they
-    grow. Rows of one ``order_col`` value are spread over ``buckets`` cells by a
-    hash of ``key_cols``; the cell sizes (at most groups x buckets rows) give each
-    cell its offset, and rows are numbered inside their cell, so no single task
-    holds a whole group even when one value holds most rows. Within a value the
-    order is by cell, then by ``key_cols``. The input is read twice (cell sizes,
-    then numbering), so by default it is checkpointed once. The cell table is
-    checkpointed and counted before its offsets are summed in one task and
-    broadcast; an ``order_col`` with so many values that the table exceeds
-    ``MAX_POSITION_CELLS`` rows is refused (sort by range instead).
+    Positions are a permutation of 1..N, and ``order_col`` never decreases as they grow;
+    NULLs come first. Rows are range-partitioned on ``order_col`` and ``key_cols``, so a
+    value that most rows share is spread over many tasks, and sorted and written once with
+    their task and their row number in it. The sizes of the tasks, one row each, give the
+    offsets.
     """
-    keyed = df.withColumn(
-        "_cell", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    )
-    if materialize:
-        keyed = keyed.checkpoint(eager=True)
-    sizes = (
-        keyed.groupBy(order_col, "_cell")
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .checkpoint(eager=True)
-    )
-    n_cells = sizes.count()
-    if n_cells > MAX_POSITION_CELLS:
-        raise ValueError(
-            f"{order_col!r} has too many values for dense positions ({n_cells} cells)"
-        )
-    before = Window.orderBy(order_col, "_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(
-        sizes.select(
-            order_col, "_cell", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off")
-        )
-    )
-    inside = Window.partitionBy(order_col, "_cell").orderBy(*key_cols)
-    numbered = keyed.withColumn("_rn", F.row_number().over(inside))
-    return numbered.join(offsets, [order_col, "_cell"]).select(
-        (F.col("_off") + F.col("_rn")).cast("bigint").alias(out),
+    spark = df.sparkSession
+    order = [order_col, *key_cols]
+    numbered = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
+    )
+    ranges = persist_table(spark, numbered, fresh_dir(spark, "positions"))
+    sizes = ranges.groupBy("_task").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_task")) - F.col("_size")
+    return ranges.join(sizes.select("_task", before.alias("_before")), "_task").select(
+        (F.col("_before") + F.col("_row") + 1).cast("bigint").alias(out),
         *[F.col(c) for c in df.columns],
     )

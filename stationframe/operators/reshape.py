@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stationframe.functions.values import TENTHS_DIVISOR
 
-# Spark's own bound on discovered pivot values; discovery beyond it is refused.
-MAX_DISCOVERED_ELEMENTS = 10_000
+# The session setting that bounds how many values a pivot may discover.
+MAX_VALUES_SETTING = "spark.sql.pivotMaxValues"
 
 
 def pivot_mean(
@@ -38,33 +38,51 @@ def pivot_mean(
     return df.groupBy(*keys).agg(*cells)
 
 
-def discover_elements(
-    df: DataFrame, pivot: str = "element", max_values: int = MAX_DISCOVERED_ELEMENTS
-) -> list[str]:
-    """Distinct non-NULL pivot values in sorted order; refuses more than ``max_values``.
+def discover_elements(df: DataFrame, pivot: str = "element") -> list[str]:
+    """Distinct non-NULL pivot values in sorted order.
 
-    Only the distinct codes reach the driver, and their number is checked first.
+    Only the distinct codes reach the driver. More than ``spark.sql.pivotMaxValues`` are
+    refused, as by Spark's own pivot.
     """
-    found = (
-        df.where(F.col(pivot).isNotNull())
-        .select(pivot)
-        .distinct()
-        .orderBy(pivot)
-        .limit(max_values + 1)
-        .collect()
-    )
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} distinct values of {pivot!r} to pivot on")
+    most = int(df.sparkSession.conf.get(MAX_VALUES_SETTING))
+    codes = df.where(F.col(pivot).isNotNull()).select(pivot).distinct()
+    found = codes.orderBy(pivot).limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"more than {most} distinct values of {pivot!r} ({MAX_VALUES_SETTING})")
     return [row[0] for row in found]
 
 
+def column_names(codes: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A column name for each code that no other one equals when case is ignored.
+
+    A code keeps its own text if it can; otherwise ``_2``, ``_3`` and so on is added.
+    """
+    used = {name.lower() for name in taken} | {code.lower() for code in codes}
+    free = {code.lower() for code in codes} - {name.lower() for name in taken}
+    names = []
+    for code in codes:
+        name, n = code, 1
+        while code.lower() not in free and name.lower() in used:
+            n += 1
+            name = f"{code}_{n}"
+        free.discard(name.lower())
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def pivot_discovered(
     df: DataFrame,
     keys: Sequence[str],
     pivot: str = "element",
     value: str = "value",
     divisor: float | None = None,
-    max_values: int = MAX_DISCOVERED_ELEMENTS,
 ) -> DataFrame:
-    """``pivot_mean`` over every element code present in the data."""
-    return pivot_mean(df, keys, discover_elements(df, pivot, max_values), pivot, value, divisor)
+    """``pivot_mean`` over every element code present in the data, one column each.
+
+    Codes are compared exactly. As column names ignore case, codes that differ only in case
+    are numbered in sorted order: ``TMIN`` and ``tmin`` become ``TMIN`` and ``tmin_2``.
+    """
+    codes = discover_elements(df, pivot)
+    wide = pivot_mean(df, keys, codes, pivot, value, divisor)
+    return wide.toDF(*keys, *column_names(codes, keys))

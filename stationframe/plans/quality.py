@@ -35,9 +35,10 @@ def rejected_temperature_rows(obs: DataFrame) -> DataFrame:
 
     In scope are rows whose element, trimmed and upper-cased, is TMAX or TMIN. The
     first reason that applies is given; a row passing every row-level test is
-    rejected as 'incomplete_day' when its station-day lacks TMAX or TMIN. Day
-    completeness is aggregated per (station_id, date_int) and joined back on those
-    keys (a valid day text names one day), so no window holds a hot station-day.
+    rejected as 'incomplete_day' when its station-day lacks TMAX or TMIN. The complete
+    days are written in one scan, and all rows are labelled in a second. Rows that fail
+    a row-level test take part in that join under keys of their own, which match nothing
+    and spread over the tasks; adaptive execution splits a hot station-day.
     """
     scoped = obs.where(loosely_element(TEMPERATURE_ELEMENTS))
     date = parse_compact_date("date_int")
@@ -57,16 +58,30 @@ def rejected_temperature_rows(obs: DataFrame) -> DataFrame:
             F.count_if(F.col("element") == "TMIN").alias("_n_tmin"),
         )
         .where((F.col("_n_tmax") > 0) & (F.col("_n_tmin") > 0))
-        .select("station_id", "date_int")
+        .select(
+            F.col("station_id").alias("_station"),
+            F.col("date_int").alias("_day"),
+            F.lit(True).alias("_complete"),
+        )
     )
-    incomplete = (
-        usable.join(complete_days, ["station_id", "date_int"], "left_anti")
-        .select(*OBSERVATION_COLUMNS, F.lit("incomplete_day").alias("reason"))
+    spark = obs.sparkSession
+    complete_days = persist_table(spark, complete_days, fresh_dir(spark, "complete-days"))
+    passed = F.col("_row_reason").isNull()
+    no_station = F.concat(F.lit("\0"), F.xxhash64(*OBSERVATION_COLUMNS).cast("string"))
+    keyed = tagged.withColumns(
+        {
+            "_station": F.when(passed, F.col("station_id")).otherwise(no_station),
+            "_day": F.when(passed, F.col("date_int")).otherwise(F.lit("")),
+        }
     )
-    row_level = tagged.where(F.col("_row_reason").isNotNull()).select(
-        *OBSERVATION_COLUMNS, F.col("_row_reason").alias("reason")
+    return (
+        keyed.join(complete_days, ["_station", "_day"], "left")
+        .where(F.col("_complete").isNull())
+        .select(
+            *OBSERVATION_COLUMNS,
+            F.coalesce("_row_reason", F.lit("incomplete_day")).alias("reason"),
+        )
     )
-    return row_level.unionByName(incomplete)
 
 
 def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +90,25 @@ def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist_table(spark, rows, f"{fresh_dir(spark, 'quarantine')}/observations")
 
 
+def element_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per element code and month: rows, and the shares flagged and without a value.
+
+    All observations count, repeats included. Codes are compared as stored. ``month`` is the
+    first day of the month, NULL where the day text names no real day. ``n_sentinel``
+    counts values of -9999, which are not missing.
+    """
+    return (
+        load_observations(spark, data_dir)
+        .groupBy("element", F.trunc(parse_compact_date("date_int"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg(F.col("q_flag").isNotNull().cast("double")).alias("flagged_share"),
+            F.avg(F.col("value").isNull().cast("double")).alias("missing_share"),
+            F.count_if(F.col("value") == MISSING_SENTINEL).alias("n_sentinel"),
+        )
+    )
+
+
 def duplicate_element_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-day-element cells delivered more than once among good temperature rows.
 
@@ -121,8 +155,6 @@ EXTREME_THRESHOLDS = (
 # Departure from the station's own monthly mean, in standard deviations, that
 # marks a temperature anomaly.
 ANOMALY_SIGMAS = 3.0
-# Days a station-month needs before its mean and spread are trusted.
-ANOMALY_MIN_DAYS = 20
 # Sentinel value of a missing amount.
 MISSING_SENTINEL = -9999
 
@@ -139,9 +171,11 @@ def extreme_events(obs: DataFrame) -> DataFrame:
 
     Only quality-passed rows with a station, a valid day and a value count, and the
     -9999 missing-value sentinel is ignored. Output: ``station_id, date, event,
-    element, value, threshold`` with value and threshold in the element's unit.
-    The climatology is a partially aggregated (station, month) table joined back
-    on its key, so a station holding most rows is never one task.
+    element, value, threshold, climate_days`` with value and threshold in the element's
+    unit. ``climate_days`` counts the days behind the station's mean for that month, so
+    a reader can judge how far to trust an anomaly; it is NULL for threshold events.
+    The per-day means are written once, and the climatology, a partially aggregated
+    (station, element, month) table, is joined to them once for both kinds of event.
     """
     elements = sorted({e for _, e, _, _, _ in EXTREME_THRESHOLDS})
     usable = obs.where(
@@ -161,13 +195,13 @@ def extreme_events(obs: DataFrame) -> DataFrame:
     divisor = F.lit(1.0)
     for _, element, _, _, div in EXTREME_THRESHOLDS:
         divisor = F.when(F.col("element") == element, F.lit(div)).otherwise(divisor)
-    # Three consumers read the per-day means (thresholds, climatology, anomalies);
-    # checkpointing them once keeps the raw observations to a single scan.
-    days = (
+    spark = obs.sparkSession
+    days = persist_table(
+        spark,
         days.withColumn("value", F.col("raw_mean") / divisor)
         .withColumn("Month", month_of("date"))
-        .drop("raw_mean", "date_int")
-        .checkpoint(eager=True)
+        .drop("raw_mean", "date_int"),
+        fresh_dir(spark, "station-day-means"),
     )
     event = threshold = None
     for name, element, op, limit, _ in EXTREME_THRESHOLDS:
@@ -179,42 +213,44 @@ def extreme_events(obs: DataFrame) -> DataFrame:
             if threshold is None
             else threshold.when(hit, F.lit(float(limit)))
         )
-    threshold_events = (
-        days.select("station_id", "date", event.alias("event"), "element", "value",
-                    threshold.alias("threshold"))
-        .where(F.col("event").isNotNull())
-    )
-
-    temps = days.where(F.col("element").isin(*TEMPERATURE_ELEMENTS))
-    climate = (
-        temps.groupBy("station_id", "element", "Month")
+    climate = persist_table(
+        spark,
+        days.where(F.col("element").isin(*TEMPERATURE_ELEMENTS))
+        .groupBy("station_id", "element", "Month")
         .agg(
             F.count(F.lit(1)).alias("_days"),
             F.avg("value").alias("_mean"),
             F.stddev_samp("value").alias("_sd"),
         )
-        .where((F.col("_days") >= ANOMALY_MIN_DAYS) & (F.col("_sd") > 0))
+        .where(F.col("_sd") > 0),
+        fresh_dir(spark, "station-month-climate"),
     )
     departure = (F.col("value") - F.col("_mean")) / F.col("_sd")
-    anomalies = (
-        temps.join(climate, ["station_id", "element", "Month"])
-        .where(F.abs(departure) > ANOMALY_SIGMAS)
+    side = F.when(departure > 0, F.lit(ANOMALY_SIGMAS)).otherwise(F.lit(-ANOMALY_SIGMAS))
+    crossed_threshold = F.when(
+        event.isNotNull(),
+        F.struct(
+            event.alias("event"),
+            threshold.alias("threshold"),
+            F.lit(None).cast("long").alias("climate_days"),
+        ),
+    )
+    anomaly = F.when(
+        F.abs(departure) > ANOMALY_SIGMAS,
+        F.struct(
+            F.when(departure > 0, F.lit("warm_anomaly")).otherwise(F.lit("cold_anomaly")).alias("event"),
+            (F.col("_mean") + side * F.col("_sd")).alias("threshold"),
+            F.col("_days").alias("climate_days"),
+        ),
+    )
+    found = F.explode(F.array_compact(F.array(crossed_threshold, anomaly)))
+    return (
+        days.join(climate, ["station_id", "element", "Month"], "left")
+        .select("station_id", "date", "element", "value", found.alias("_e"))
         .select(
-            "station_id",
-            "date",
-            F.when(departure > 0, F.lit("warm_anomaly")).otherwise(F.lit("cold_anomaly")).alias(
-                "event"
-            ),
-            "element",
-            "value",
-            (
-                F.col("_mean")
-                + F.when(departure > 0, F.lit(ANOMALY_SIGMAS)).otherwise(F.lit(-ANOMALY_SIGMAS))
-                * F.col("_sd")
-            ).alias("threshold"),
+            "station_id", "date", "_e.event", "element", "value", "_e.threshold", "_e.climate_days"
         )
     )
-    return threshold_events.unionByName(anomalies)
 
 
 def extreme_weather_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,9 +317,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_obs_lines(read_table(spark, data_dir, "obs_lines")).withColumn(
         "date", parse_compact_date("date_int")
     )
+    # Arrival times are UTC, whatever time zone the session displays.
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
     dated = parsed.where(F.col("date").isNotNull()).select(
-        F.date_format("received_at", "yyyy-MM").alias("arrival_month"),
-        F.datediff(F.to_date("received_at"), F.col("date")).alias("delay"),
+        F.date_format(arrived, "yyyy-MM").alias("arrival_month"),
+        F.datediff(arrived, F.col("date")).alias("delay"),
     )
     qs = list(ARRIVAL_QUANTILES)
     return (

@@ -8,6 +8,8 @@ Every public job takes ``(spark, data_dir)``, reads ``observations`` from
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -140,9 +142,9 @@ def pivot_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_discovered_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality-passed rows as one row per (station_id, date_int), one column per element.
 
-    The element codes are discovered from the data (their count is bounded and
-    checked) and kept exactly as delivered, so miscased codes get columns of their
-    own. Cells are the mean stored value in the element's own unit.
+    The element codes are discovered from the data and compared exactly, so miscased
+    codes get columns of their own, numbered where names differ only in case. Cells are
+    the mean stored value in the element's own unit.
     """
     good = cleaning.filter_quality(load_observations(spark, data_dir))
     return pivot_discovered(good, ["station_id", "date_int"], divisor=None)
@@ -153,6 +155,43 @@ def daily_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_table(spark, data_dir)
 
 
+def seasonal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly cycle of each station's daily maximum, as a least-squares sine wave.
+
+    Fits ``level + cos_coef * cos(w) + sin_coef * sin(w)`` with w = 2 pi DayOfYear / 365.25
+    from one partially aggregated row of co-moments per station. A station without days in
+    all twelve calendar months keeps its row with NULL figures.
+    """
+    w = F.col("DayOfYear") * (2 * math.pi / 365.25)
+    waves = daily_table(spark, data_dir).select(
+        "station_id", "Month", F.col("TMAX").alias("t"), F.cos(w).alias("c"), F.sin(w).alias("s")
+    )
+    moments = waves.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.expr("bit_count(bit_or(shiftleft(1, Month)))").alias("months"),
+        *(F.avg(x).alias(f"mean_{x}") for x in "tcs"),
+        *(F.covar_pop(x, y).alias(x + y) for x, y in ("cc", "ss", "cs", "ct", "st", "tt")),
+        (F.min("t") < F.max("t")).alias("varies"),
+    )
+    whole_year = moments.where("months = 12")
+    fitted = (
+        whole_year.withColumn("det", F.expr("cc * ss - cs * cs"))
+        .withColumn("cos_coef", F.expr("(ct * ss - st * cs) / det"))
+        .withColumn("sin_coef", F.expr("(st * cc - ct * cs) / det"))
+        .select(
+            "station_id",
+            "n_days",
+            F.expr("mean_t - cos_coef * mean_c - sin_coef * mean_s").alias("level"),
+            "cos_coef",
+            "sin_coef",
+            F.hypot("cos_coef", "sin_coef").alias("amplitude"),
+            F.expr("CASE WHEN varies THEN (cos_coef * ct + sin_coef * st) / tt END").alias("r2"),
+        )
+    )
+    rest = moments.where("months < 12").select("station_id", "n_days")
+    return fitted.unionByName(rest, allowMissingColumns=True)
+
+
 def tmin_above_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days whose mean minimum exceeds the mean maximum."""
     return daily_plan.tmin_above_tmax(daily_table(spark, data_dir))
@@ -240,7 +279,8 @@ def tmax_histogram_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     The whole-table ``histogram`` is the exact distribution.
     """
     sample = bernoulli_sample(daily_table(spark, data_dir).select("TMAX"), SAMPLE_FRACTION)
-    return equal_width_histogram(spark, sample.limit(SAMPLE_CAP), "TMAX", HISTOGRAM_BINS)
+    chosen = sample.orderBy(F.rand()).limit(SAMPLE_CAP)
+    return equal_width_histogram(spark, chosen, "TMAX", HISTOGRAM_BINS)
 
 
 def approx_tmax_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,9 +305,12 @@ def approx_station_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station-day with its 1-based position in one global ascending Month order."""
+    """Every station-day with its 1-based position in one global ascending Month order.
+
+    ``pos`` carries the order; the returned rows themselves are not sorted again.
+    """
     daily = daily_table(spark, data_dir)
-    return dense_positions(daily, "Month", DAILY_KEY).orderBy("pos")
+    return dense_positions(daily, "Month", DAILY_KEY)
 
 
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,11 +239,15 @@ def test_discovered_pivot_has_one_column_per_code(spark, edge_obs):
     good = edge_obs.where(F.col("q_flag").isNull())
     assert discover_elements(good) == ["PRCP", "TMAX", "TMIN", "tmin"]
     wide = pivot_discovered(good, ["station_id", "date_int"])
-    assert wide.columns == ["station_id", "date_int", "PRCP", "TMAX", "TMIN", "tmin"]
+    assert wide.columns == ["station_id", "date_int", "PRCP", "TMAX", "TMIN", "tmin_2"]
     row = wide.where((F.col("station_id") == "A") & (F.col("date_int") == "20240229")).first()
     assert (row["PRCP"], row["TMAX"], row["TMIN"]) == (30.0, 110.0, -15.0)
-    with pytest.raises(ValueError):
-        discover_elements(good, max_values=3)
+    spark.conf.set("spark.sql.pivotMaxValues", "3")
+    try:
+        with pytest.raises(ValueError):
+            discover_elements(good)
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
 
 
 def test_feature_array_rejects_null_and_nan(spark):
@@ -281,7 +285,7 @@ def test_stage_counts_and_quarantine_on_edge_rows(spark, edge_obs, scratch):
     assert [(r.station_id, r.TMAX, r.TMIN) for r in hot] == [("B", 1.0, 2.0)]
 
 
-def test_bucketed_and_single_task_ranks_agree(spark):
+def test_ranks_do_not_depend_on_the_buckets(spark):
     import numpy as np
     import pandas as pd
 
@@ -292,7 +296,7 @@ def test_bucketed_and_single_task_ranks_agree(spark):
                         "b": rng.normal(size=4000).round(2)})
     df = spark.createDataFrame(pdf)
     single = sorted(map(tuple, value_ranks(df, ["a", "b"]).collect()))
-    bucketed = sorted(map(tuple, value_ranks(df, ["a", "b"], buckets=16, max_single_task=0).collect()))
+    bucketed = sorted(map(tuple, value_ranks(df, ["a", "b"], buckets=16).collect()))
     assert single == bucketed
     want = pdf["a"].rank(method="average")
     got = dict((v, r) for c, v, r in single if c == "a")

@@ -67,7 +67,7 @@ def test_dense_positions_with_one_hot_value(spark):
         F.col("id").cast("string").alias("k"),
         F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).alias("g"),
     )
-    rows = dense_positions(df, "g", ["k"], buckets=16).collect()
+    rows = dense_positions(df, "g", ["k"]).collect()
     assert sorted(r.pos for r in rows) == list(range(1, 5001))
     ones = [r.pos for r in rows if r.g == 1]
     assert max(ones) == 4500
