@@ -102,7 +102,7 @@ def write_daily_table(spark: SparkSession, observations_path: str, target: str)
         write_table(daily, target)
     else:
         writer.option("partitionOverwriteMode", "dynamic").parquet(target)
-    return spark.read.schema(daily.schema).parquet(target)
+    return spark.read.schema(daily.schema).parquet(target).select(daily.columns)
 
 
 def daily_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
