@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationframe.llm.storage import materialize
 
 # Bytes of the short strings by which long ones are found.
-SEED_BYTES = 20
+SEED_BYTES = 40
 BASE = 0x9E3779B97F4A7C15
 # Windows handled together; places within a stretch must fit in POSITION_BITS.
 STRETCH, POSITION_BITS = 1 << 19, 20

@@ -41,7 +41,7 @@ def built_texts():
     return [*texts, texts[12], texts[12] + "tail", other + other + passage + other]
 
 
-@pytest.mark.parametrize(("stretch", "length"), [(1 << 19, 100), (150, 100), (1 << 19, 40)])
+@pytest.mark.parametrize(("stretch", "length"), [(1 << 19, 100), (150, 100), (1 << 19, 80)])
 def test_matches_search_for_every_window(spark, stretch, length):
     texts = built_texts()
     got = without_repeats(documents(spark, texts), length, stretch=stretch).collect()
