@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,8 @@ from stationframe.llm.storage import materialize
 # Bytes of the short strings by which long ones are found.
 SEED_BYTES = 40
 BASE = 0x9E3779B97F4A7C15
+# Windows that share a seed are compared all together first, then in runs of these sizes.
+RUN_SIZES = (8, 1)
 # Windows handled together; places within a stretch must fit in POSITION_BITS.
 STRETCH, POSITION_BITS = 1 << 19, 20
 
@@ -47,12 +50,30 @@ class Hashes:
         return _mixed((self.sums[end] - self.sums[start]) * self.down[start])
 
 
-def _window_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Groups of consecutive windows of ``length`` bytes that share their least seed.
+class Runs(NamedTuple):
+    """Runs of consecutive windows around a common seed, as arrays with an item for each run.
 
-    Returns (seed hash, hash of the bytes under the group, first window, last window). The
-    least seed of a window depends on its bytes alone, so equal windows have equal seeds, at
-    the same place within them; no two windows of a group are equal.
+    ``core`` hashes bytes that all windows of the run contain, and ``content`` all bytes under
+    them. Equal windows lie in runs with equal cores. Runs with equal contents hold the same
+    windows, and no two windows of a run are equal. A run has ``more`` windows after its
+    ``first``, and its seed starts ``within`` bytes after that one.
+    """
+
+    core: np.ndarray
+    content: np.ndarray
+    first: np.ndarray
+    more: np.ndarray
+    within: np.ndarray
+
+
+RUN_SCHEMA = "doc_id long, core long, content long, first int, more int, within int"
+
+
+def seed_runs(data: np.ndarray, length: int) -> Runs:
+    """All windows of ``length`` bytes, in runs that share their least seed.
+
+    The least seed of a window depends on its bytes alone, so equal windows have equal
+    seeds, at the same place within them.
     """
     hashes = Hashes(data)
     starts = np.arange(len(data) - SEED_BYTES + 1)
@@ -67,8 +88,39 @@ def _window_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     place = (least & low).astype(np.int64)
     first = np.concatenate([[0], np.nonzero(np.diff(place))[0] + 1])
     last = np.append(first[1:], len(place)) - 1
-    within = (place[first] - first).astype(np.uint64)
-    return seeds[place[first]], _mixed(hashes.of(first, last + length) + within), first, last
+    within = place[first] - first
+    content = _mixed(hashes.of(first, last + length) + within.astype(np.uint64))
+    return Runs(seeds[place[first]], content, first, last - first, within)
+
+
+def shorter_runs(
+    data: np.ndarray, length: int, size: int, first: np.ndarray, more: np.ndarray, within: np.ndarray
+) -> Runs:
+    """Cut runs where the distance to their seed is a multiple of ``size``.
+
+    Windows at the same distance from equal seeds come into the same run, and the ``size``
+    windows of a run have all but ``size`` - 1 bytes in common.
+    """
+    hashes = Hashes(data)
+    nearest = (within - more) // size
+    n = within // size - nearest + 1
+    of = np.repeat(np.arange(len(n)), n)
+    distance = size * (nearest[of] + np.arange(len(of)) - (np.cumsum(n) - n)[of])
+    seed = (first + within)[of]
+    end = seed - distance
+    begin = np.maximum(first[of], end - size + 1)
+    last = np.minimum((first + more)[of], end)
+    core = _mixed(hashes.of(end, end - size + 1 + length) + distance.astype(np.uint64))
+    content = _mixed(hashes.of(begin, last + length) + (seed - begin).astype(np.uint64))
+    return Runs(core, content, begin, last - begin, seed - begin)
+
+
+def merged_spans(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal spans that overlapping or touching spans cover."""
+    order = np.argsort(first, kind="stable")
+    first, end = first[order], np.maximum.accumulate(end[order])
+    parted = np.nonzero(first[1:] > end[:-1])[0]
+    return first[np.append(0, parted + 1)], end[np.append(parted, len(end) - 1)]
 
 
 def _stretches(data: np.ndarray, length: int, stretch: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -81,47 +133,95 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _frames(parts: Iterator[dict[str, np.ndarray]], rows: int = 1 << 18) -> Iterator[pd.DataFrame]:
+def _frame(found: list[tuple[int, int, Runs]]) -> pd.DataFrame:
+    """Runs of several stretches, each with its document and place, as rows of ``RUN_SCHEMA``."""
+    columns = [np.concatenate(x) for x in zip(*(runs for _, _, runs in found), strict=True)]
+    rows = dict(zip(Runs._fields, columns, strict=True))
+    sizes = [len(runs.first) for *_, runs in found]
+    doc_ids, places = np.array([x[:2] for x in found], np.int64).T
+    return pd.DataFrame(
+        {
+            "doc_id": np.repeat(doc_ids, sizes),
+            "core": rows["core"].view(np.int64),
+            "content": rows["content"].view(np.int64),
+            "first": (rows["first"] + np.repeat(places, sizes)).astype(np.int32),
+            "more": rows["more"].astype(np.int32),
+            "within": rows["within"].astype(np.int32),
+        }
+    )
+
+
+def _frames(parts: Iterator[tuple[int, int, Runs]], rows: int = 1 << 18) -> Iterator[pd.DataFrame]:
     """Join small parts into frames of about ``rows`` rows."""
     held, n = [], 0
     for part in parts:
         held.append(part)
-        n += len(part["seed"])
+        n += len(part[2].first)
         if n >= rows:
-            yield pd.DataFrame({k: np.concatenate([p[k] for p in held]) for k in part})
+            yield _frame(held)
             held, n = [], 0
     if held:
-        yield pd.DataFrame({k: np.concatenate([p[k] for p in held]) for k in held[0]})
+        yield _frame(held)
 
 
-def _groups_of(texts: DataFrame, length: int, stretch: int) -> DataFrame:
-    """All window groups: ``seed``, ``content``, ``doc_id``, ``first``, ``last``, ``again``.
+def _all_runs(texts: DataFrame, length: int, stretch: int) -> DataFrame:
+    """The runs of every text by seed."""
 
-    ``again`` marks a group that an earlier one of the same text equals.
-    """
-
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, Runs]]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                data = _bytes(text)
-                parts = [(at, *_window_groups(part, length)) for at, part in _stretches(data, length, stretch)]
-                if not parts:
-                    continue
-                content = np.concatenate([p[2] for p in parts])
-                again = np.ones(len(content), bool)
-                again[np.unique(content, return_index=True)[1]] = False
-                yield {
-                    "seed": np.concatenate([p[1] for p in parts]).view(np.int64),
-                    "content": content.view(np.int64),
-                    "doc_id": np.full(len(content), doc_id, np.int64),
-                    "first": np.concatenate([p[0] + p[3] for p in parts]).astype(np.int32),
-                    "last": np.concatenate([p[0] + p[4] for p in parts]).astype(np.int32),
-                    "again": again,
-                }
-
-    return texts.mapInPandas(
-        lambda batches: _frames(groups(batches)),
-        "seed long, content long, doc_id long, first int, last int, again boolean"
+                for at, part in _stretches(_bytes(text), length, stretch):
+                    yield doc_id, at, seed_runs(part, length)
+
+    return texts.mapInPandas(lambda batches: _frames(runs(batches)), RUN_SCHEMA)
+
+
+def _cut_runs(texts: DataFrame, settled: DataFrame, length: int, size: int, stretch: int) -> DataFrame:
+    """The ``open`` runs of every text, cut to runs of at most ``size`` windows."""
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, Runs]]:
+        for batch in batches:
+            for doc_id, text, first, more, within in batch.itertuples(index=False):
+                for at, part in _stretches(_bytes(text), length, stretch):
+                    here = (first >= at) & (first < at + stretch)
+                    places = [x[here].astype(np.int64) for x in (first - at, more, within)]
+                    yield doc_id, at, shorter_runs(part, length, size, *places)
+
+    unsettled = settled.where(F.size("open") > 0).select("doc_id", "open")
+    return (
+        texts.join(unsettled, "doc_id")
+        .select("doc_id", "text", "open.first", "open.more", "open.within")
+        .mapInPandas(lambda batches: _frames(runs(batches)), RUN_SCHEMA)
+    )
+
+
+def _settled(runs: DataFrame) -> DataFrame:
+    """Per document, the runs that repeat an earlier one and those that are still ``open``.
+
+    A run whose content occurred before is ``repeated`` as a whole. The first run of its content
+    stays open if other contents have the same core, since some of its windows may
+    be among theirs. All other runs hold no repeated window and are left out.
+    """
+    place = F.struct("doc_id", "first")
+    contents = materialize(
+        runs.groupBy("core", "content").agg(F.min(place).alias("earliest"), F.count("*").alias("n")),
+        "run-contents",
+    )
+    mixed = contents.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
+    shared = materialize(
+        contents.join(mixed, "core").where("mixed or n > 1").select("core", "content", "earliest", "mixed"),
+        "shared-contents",
+    )
+    again = place > F.col("earliest")
+    return materialize(
+        runs.join(shared, ["core", "content"])
+        .where(again | F.col("mixed"))
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.when(again, F.struct("first", "more"))).alias("repeated"),
+            F.collect_list(F.when(~again, F.struct("first", "more", "within"))).alias("open"),
+        ),
+        "settled-runs",
     )
 
 
@@ -139,94 +239,66 @@ def without_repeats(
     input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the remaining bytes.
 
-    Texts shorter than ``length``, empty and NULL ones stay whole. Texts with a NULL id take
-    no part and stay whole; those that share an id do not count as earlier than each other.
+    Texts shorter than ``length``, empty and NULL ones stay whole. So do texts without an id
+    and different texts that share one; they take no part. Repeated rows are treated alike.
     Other columns are ignored, whatever their names. An empty table gives an empty result.
 
-    Only strings whose least seed occurs more than once can repeat. Groups of windows with
-    the same bytes are settled by their hash; single windows are compared only where
-    groups with a common seed differ. Hot passages are reduced to their first place on every
-    task before they are shuffled.
+    Only windows whose least seed occurs more than once can repeat. Runs of windows with
+    the same bytes are settled by one hash; where runs with a common seed differ, shorter
+    ones are compared, and single windows last. Hot passages are reduced to their first
+    place on every task before they are shuffled.
     """
     if length < 2 * SEED_BYTES:
         raise ValueError(f"length must be at least {2 * SEED_BYTES}, not {length}")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    groups = _groups_of(texts.where("doc_id is not null"), length, stretch)
-    seeds = materialize(
-        groups.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "shared-seeds"
+    content = F.xxhash64(F.coalesce("text", F.lit("")))
+    ambiguous = materialize(
+        texts.groupBy("doc_id")
+        .agg(F.min(content).alias("low"), F.max(content).alias("high"))
+        .where("low <> high")
+        .select("doc_id"),
+        "ambiguous-ids",
     )
-    shared = materialize(groups.join(seeds, "seed", "left_semi"), "shared-windows")
-
-    firsts = materialize(
-        shared.groupBy("seed", "content").agg(F.min("doc_id").alias("first_doc")), "first-windows"
+    all_runs = _all_runs(
+        texts.where("doc_id is not null").join(ambiguous, "doc_id", "left_anti"), length, stretch
     )
-    repeated = shared.join(firsts, ["seed", "content"]).where("again or doc_id > first_doc")
-    mixed = materialize(
-        firsts.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "mixed-seeds"
-    )
-    unsettled = (
-        shared.where("not again")
-        .join(firsts, ["seed", "content"])
-        .where("doc_id = first_doc")
-        .join(mixed, "seed", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("seed", "first", "last")).alias("groups"))
+    seeds = materialize(
+        all_runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "shared-seeds"
     )
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    runs = materialize(all_runs.join(seeds, "core", "left_semi"), "seed-runs")
+    settled = _settled(runs)
+    repeated = settled.select("doc_id", "repeated")
+    for size in RUN_SIZES:
+        runs = materialize(_cut_runs(texts, settled, length, size, stretch), "shorter-runs")
+        settled = _settled(runs)
+        repeated = repeated.union(settled.select("doc_id", "repeated"))
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["groups"], strict=True):
-                data = _bytes(text)
-                seed, first, last = (np.array([g[k] for g in found]) for k in ("seed", "first", "last"))
-                for at, part in _stretches(data, length, stretch):
-                    here = (first >= at) & (first < at + stretch)
-                    sizes = (last - first + 1)[here]
-                    start = np.repeat(first[here] - at - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    window = Hashes(part).of(start, start + length)
-                    yield {
-                        "seed": np.repeat(seed[here], sizes),
-                        "content": window.view(np.int64),
-                        "doc_id": np.full(len(start), doc_id, np.int64),
-                        "first": (start + at).astype(np.int32),
-                    }
-
-    single = materialize(
-        texts.join(unsettled, "doc_id").mapInPandas(
-            lambda batches: _frames(windows(batches)), "seed long, content long, doc_id long, first int"
-        ),
-        "single-windows",
-    )
-    earliest = materialize(
-        single.groupBy("seed", "content")
-        .agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("seed", "content", "earliest"),
-        "earliest-windows",
-    )
-    later = single.join(earliest, ["seed", "content"]).where(
-        (F.col("doc_id") > F.col("earliest.doc_id"))
-        | ((F.col("doc_id") == F.col("earliest.doc_id")) & (F.col("first") > F.col("earliest.first")))
-    )
+            spans = [merged_spans(a, a + n + length) for a, n in zip(batch["first"], batch["more"], strict=True)]
+            yield pd.DataFrame(
+                {"doc_id": batch["doc_id"], "begins": [s[0] for s in spans], "ends": [s[1] for s in spans]}
+            )
+
     removed = materialize(
-        repeated.select("doc_id", "first", "last")
-        .union(later.select("doc_id", "first", F.col("first").alias("last")))
+        repeated.where(F.size("repeated") > 0)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last")).alias("removed")),
-        "repeated-windows",
+        .agg(F.flatten(F.collect_list("repeated")).alias("runs"))
+        .select("doc_id", "runs.first", "runs.more")
+        .mapInPandas(merge, "doc_id long, begins array<int>, ends array<int>"),
+        "repeated-spans",
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["removed"], strict=True):
-                data = _bytes(text)
-                edges = np.zeros(len(data) + 1, np.int64)
-                if found is not None:
-                    np.add.at(edges, [g["first"] for g in found], 1)
-                    np.add.at(edges, [g["last"] + length for g in found], -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+            for doc_id, text, begins, ends in batch.itertuples(index=False):
+                data = _bytes(text).tobytes()
+                if begins is None:
+                    rows.append((doc_id, len(data), 0, 0, data))
+                    continue
+                kept = b"".join(data[a:b] for a, b in zip([0, *ends], [*begins, len(data)], strict=True))
+                rows.append((doc_id, len(data), len(data) - len(kept), len(begins), kept))
             columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 

@@ -55,5 +55,7 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in without_repeats(docs).collect())
     assert got[0] == (0, 0) and got[1] == got[2] and got[3] == (5, 120)
     assert without_repeats(docs.where("false")).collect() == []
+    different = docs.union(spark.createDataFrame([(5, text[:101], 1)], docs.schema))
+    assert sorted((r.doc_id or 0, r.n_removed) for r in without_repeats(different).collect())[3:] == [(5, 0), (5, 0)]
     with pytest.raises(ValueError, match="length"):
         without_repeats(docs, 10)
