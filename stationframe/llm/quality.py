@@ -74,13 +74,13 @@ def train_quality_model(
     counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         raise ValueError("labelled text of both qualities is needed")
-    bound = F.when(F.col("label") == 1, F.lit(3 * sample_per_label / counts[1.0])).otherwise(
-        F.lit(3 * sample_per_label / counts[0.0])
-    )
+    share = {label: 3 * sample_per_label / n for label, n in counts.items()}
+    bound = F.when(F.col("label") == 1, F.lit(share[1.0])).otherwise(F.lit(share[0.0]))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     part = F.when(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)) == 0, "dictionary").otherwise("curve")
+    # The first bound needs the text alone, so Spark applies it before labels are joined to texts.
     sample = materialize(
-        known.where(draw < bound).withColumn("part", part).dropDuplicates(["text", "label"]),
+        known.where((draw < max(share.values())) & (draw < bound)).withColumn("part", part).dropDuplicates(["text", "label"]),
         "quality-sample",
     )
     texts: dict[float, list[str]] = {0.0: [], 1.0: []}
@@ -97,7 +97,7 @@ def train_quality_model(
     def difference(values: pd.Series) -> pd.Series:
         return values.map(lambda t: size_difference(t, good, bad))
 
-    kept = {label: min(1.0, 3 * sample_per_label / n) for label, n in counts.items()}
+    kept = {label: min(1.0, x) for label, x in share.items()}
     curve = materialize(
         sample.where("part = 'curve'").select(
             "label",
