@@ -22,8 +22,6 @@ from stationframe.functions.quality import good_observation
 from stationframe.operators.reshape import pivot_mean
 from stationframe.sources.schemas import TEMPERATURE_ELEMENTS
 
-DAILY_COLUMNS = ("station_id", "date", "TMAX", "TMIN", "Month", "DayOfYear")
-
 
 def good_temperature_rows(obs: DataFrame) -> DataFrame:
     """Quality-passed rows whose element is exactly TMAX or TMIN."""

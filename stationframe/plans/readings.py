@@ -102,11 +102,6 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readings_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings dropped by the cleaning, one row per row_id with its reason."""
-    return rejected(load_readings(spark, data_dir))
-
-
 def binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings' next-day answer as a 0/1 label (1 only for exactly 'Yes')."""
     return clean_table(spark, data_dir).select(

@@ -64,12 +64,6 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def is_complete_copy(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (its ``_SUCCESS`` marker exists)."""
     fs, hpath = _fs_path(spark, path)

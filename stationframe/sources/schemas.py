@@ -32,18 +32,6 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Station-day temperature table.
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("station_id", T.StringType(), True),
-        T.StructField("date", T.DateType(), True),
-        T.StructField("TMAX", T.DoubleType(), True),
-        T.StructField("TMIN", T.DoubleType(), True),
-        T.StructField("Month", T.IntegerType(), True),
-        T.StructField("DayOfYear", T.IntegerType(), True),
-    ]
-)
-
 # The two elements the temperature analysis uses, daily maximum and minimum.
 TEMPERATURE_ELEMENTS = ("TMAX", "TMIN")
 
