@@ -7,7 +7,6 @@ input, and a lost executor never forces a rerun from the start.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,8 @@ from stationframe.operators.stats import describe_columns, equal_width_histogram
 from stationframe.plans import daily as daily_plan
 from stationframe.plans import readings as readings_plan
 from stationframe.plans import temperature as temperature_plan
-from stationframe.sources.files import persist_table, write_table
-from stationframe.sources.tables import fresh_dir, shared_dir, table_path
+from stationframe.sources.files import persist_table, replace_table
+from stationframe.sources.tables import fresh_dir, table_location, table_path
 
 
 def _read_input(spark: SparkSession, path: str, what: str) -> DataFrame:
@@ -82,33 +81,16 @@ def temperature_dependency_analysis(spark: SparkSession, data_dir: str) -> DataF
     return result.dependencies
 
 
-def daily_table_location(spark: SparkSession, observations_path: str) -> str:
-    """Where the station-day table of these observations is kept below the shared folder."""
-    name = hashlib.sha256(observations_path.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/stationframe/tables/daily_temperatures-{name}"
-
-
 def write_daily_table(spark: SparkSession, observations_path: str, target: str) -> DataFrame:
-    """Build the station-day table and persist it at ``target``, replacing any earlier copy.
-
-    The table is one partition that Spark replaces when the new one is complete, so a failed
-    run leaves the earlier table as it was.
-    """
+    """Build the station-day table and persist it at ``target``, replacing any earlier copy."""
     obs = _read_input(spark, observations_path, "observations")
-    daily = persist_table(spark, daily_plan.daily_temperatures(obs), fresh_dir(spark, "daily"))
-    writer = daily.withColumn("copy", F.lit("current")).write.mode("overwrite").partitionBy("copy")
-    if daily.isEmpty():
-        # No row, no partition to replace: write the empty table itself.
-        write_table(daily, target)
-    else:
-        writer.option("partitionOverwriteMode", "dynamic").parquet(target)
-    return spark.read.schema(daily.schema).parquet(target).select(daily.columns)
+    return replace_table(spark, daily_plan.daily_temperatures(obs), target)
 
 
 def daily_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-day table, persisted for repeated analysis; a rerun replaces it."""
     path = table_path(data_dir, "observations")
-    return write_daily_table(spark, path, daily_table_location(spark, path))
+    return write_daily_table(spark, path, table_location(spark, "daily_temperatures", path))
 
 
 @dataclass(frozen=True)

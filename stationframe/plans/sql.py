@@ -377,3 +377,20 @@ n AS (SELECT count(*) AS n FROM daily),
 qs AS (SELECT unnest([0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]::DOUBLE[]) AS q)
 SELECT qs.q, s.TMAX AS tmax
 FROM qs CROSS JOIN n JOIN s ON s.k = greatest(1, ceil(qs.q * n.n))::BIGINT"""
+
+# The archive after the latest delivery of every station, day and element replaced what it held.
+ARCHIVE_UPDATE = f"""
+WITH p AS (
+  SELECT line_id, received_at,
+         string_split(trim(regexp_replace(line, '^\\x{{FEFF}}', ''), ' ' || chr(13)), ',') AS f
+  FROM obs_lines WHERE line_id NOT IN (SELECT line_id FROM ({MALFORMED_LINES}))),
+t AS (SELECT line_id, received_at, [CASE WHEN x NOT IN ('', '""') THEN x END FOR x IN f] AS f FROM p),
+d AS (
+  SELECT f[1] AS station_id, f[2] AS date_int, f[3] AS element, try_cast(f[4] AS INTEGER) AS value,
+         f[5] AS m_flag, f[6] AS q_flag, f[7] AS s_flag, f[8] AS obs_time
+  FROM t WHERE f[1] IS NOT NULL AND f[2] IS NOT NULL AND f[3] IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY f[1], f[2], f[3] ORDER BY received_at DESC, line_id DESC) = 1)
+SELECT station_id, date_int, element, value, m_flag, q_flag, s_flag, obs_time
+FROM observations o
+WHERE NOT EXISTS (FROM d WHERE d.station_id = o.station_id AND d.date_int = o.date_int AND d.element = o.element)
+UNION ALL SELECT * FROM d"""

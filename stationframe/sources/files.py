@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationframe.sources.schemas import OBSERVATION_SCHEMA
+from stationframe.sources.tables import fresh_dir
 
 SUCCESS_MARKER = "_SUCCESS"
 FORMATS = ("csv", "parquet", "orc")
@@ -130,3 +132,19 @@ def persist_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path, "parquet")
     return spark.read.parquet(path)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Persist ``df`` as the one Parquet table at ``target`` and return the table read back.
+
+    The table is one partition that Spark replaces when the new one is complete, so a failed
+    run leaves the earlier table as it was, and a rerun leaves one copy.
+    """
+    new = persist_table(spark, df, fresh_dir(spark, "new-table"))
+    if new.isEmpty():
+        # No row, no partition to replace: write the empty table itself.
+        write_table(new, target)
+    else:
+        writer = new.withColumn("copy", F.lit("current")).write.mode("overwrite").partitionBy("copy")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(target)
+    return spark.read.schema(new.schema).parquet(target).select(new.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/stationframe/{label}-{uuid.uuid4().hex}"
+
+
+def table_location(spark: SparkSession, name: str, source_path: str) -> str:
+    """Where the lasting table ``name`` made from ``source_path`` is kept below the shared folder."""
+    source = hashlib.sha256(source_path.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/stationframe/tables/{name}-{source}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stationframe.plans import analysis, feed, quality, readings, sql, temperature
+from stationframe.plans import analysis, archive, feed, quality, readings, sql, temperature
 
 from .helpers import duckdb_frame, mismatch
 
@@ -58,6 +58,7 @@ CASES = [
     (analysis.rainfall_model, sql.RAINFALL_MODEL),
     (analysis.rainfall_regression_analysis, sql.RAINFALL_REGRESSION_ANALYSIS),
     (feed.parse_obs_lines, sql.PARSE_OBS_LINES),
+    (archive.archive_update, sql.ARCHIVE_UPDATE),
 ]
 
 
@@ -77,6 +78,7 @@ def test_odd_tables_match_sql(spark, data_root):
         (readings.clean_readings, sql.CLEAN_READINGS),
         (feed.parse_obs_lines, sql.PARSE_OBS_LINES),
         (quality.malformed_lines, sql.MALFORMED_LINES),
+        (archive.archive_update, sql.ARCHIVE_UPDATE),
         (temperature.spearman_matrix, sql.SPEARMAN_MATRIX),
     ]:
         got = job(spark, odd).toPandas()
