@@ -73,6 +73,13 @@ def is_complete_copy(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS_MARKER)))
 
 
+def complete_copies(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished writes directly below ``folder``; none if it does not exist."""
+    fs, hpath = _fs_path(spark, folder)
+    names = [x.getPath().getName() for x in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name for name in names if is_complete_copy(spark, f"{folder}/{name}")]
+
+
 def write_table(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None
 ) -> None:

@@ -14,7 +14,8 @@ to date:
 Aggregations run in update mode. Each micro-batch's changed keys are written to
 ``<sink>/batch_id=<n>`` with overwrite, so a replayed batch after a restart
 replaces its own output and never double-counts; the current table is the latest
-version of each key. State lives in the checkpoint folder, so a stopped job
+version of each key. At intervals the versions so far are merged into a snapshot, and
+readers take the last one and the batches after it. State lives in the checkpoint folder, so a stopped job
 resumes where it left off.
 """
 
@@ -29,10 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stationframe.functions.dates import COMPACT_DATE_PATTERN
 from stationframe.functions.quality import good_observation
 from stationframe.plans.daily import daily_from_raw_pivot, monthly_means
+from stationframe.sources.files import complete_copies, write_if_absent
 from stationframe.sources.lines import malformed_reason, parse_obs_lines
 from stationframe.sources.schemas import LINE_SCHEMA, TEMPERATURE_ELEMENTS
 
 VERSION_COLUMN = "batch_id"
+# Batches between two snapshots of an update sink.
+SNAPSHOT_EVERY = 100
 
 
 def read_line_stream(
@@ -76,18 +80,45 @@ def start_parsed_observations(
 # ---------------------------------------------------------------- versioned update sink
 
 
-def versioned_writer(sink_path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing a batch's updated rows under its batch id."""
+def snapshots_path(sink_path: str) -> str:
+    """Folder of a sink's snapshots; Spark skips names with a leading underscore when it lists batches."""
+    return f"{sink_path}/_snapshots"
+
+
+def versioned_writer(
+    sink_path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing a batch's updated rows under its batch id.
+
+    Every ``snapshot_every`` batches, the current table is written as a snapshot too. A
+    batch replayed after a restart finds its snapshot complete, or writes it again.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink_path}/{VERSION_COLUMN}={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            spark = batch.sparkSession
+            current = latest_versions(spark, sink_path, keys, before=batch_id)
+            target = f"{snapshots_path(sink_path)}/{batch_id}"
+            write_if_absent(spark, current.withColumn(VERSION_COLUMN, F.lit(batch_id)), target, "parquet")
 
     return write
 
 
-def latest_versions(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFrame:
-    """Current table of a versioned sink: the row of each key from its latest batch."""
+def latest_versions(
+    spark: SparkSession, sink_path: str, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """Current table of a versioned sink: the row of each key from its latest batch.
+
+    Reads the last complete snapshot, of those taken ``before`` a batch if one is given,
+    and the batches after it.
+    """
     versions = spark.read.parquet(sink_path)
+    taken = [int(name) for name in complete_copies(spark, snapshots_path(sink_path))]
+    last = max((n for n in taken if before is None or n < before), default=None)
+    if last is not None:
+        snapshot = spark.read.parquet(f"{snapshots_path(sink_path)}/{last}")
+        versions = versions.where(F.col(VERSION_COLUMN) > last).unionByName(snapshot)
     values = [c for c in versions.columns if c not in keys and c != VERSION_COLUMN]
     latest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(VERSION_COLUMN)).alias("_v")
@@ -97,15 +128,17 @@ def latest_versions(spark: SparkSession, sink_path: str, keys: list[str]) -> Dat
 
 def _start_update_stream(
     aggregated: DataFrame,
+    keys: list[str],
     sink_path: str,
     checkpoint_path: str,
     available_now: bool,
     interval: str | None,
+    snapshot_every: int,
 ) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(versioned_writer(sink_path))
+        .foreachBatch(versioned_writer(sink_path, keys, snapshot_every))
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -136,10 +169,11 @@ def start_daily_temperatures(
     checkpoint_path: str,
     available_now: bool = False,
     interval: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep the station-day state up to date from arriving lines (see ``read_daily``)."""
     return _start_update_stream(
-        station_day_sums(lines), sink_path, checkpoint_path, available_now, interval
+        station_day_sums(lines), DAY_KEYS, sink_path, checkpoint_path, available_now, interval, snapshot_every
     )
 
 
@@ -181,10 +215,11 @@ def start_rejection_counts(
     checkpoint_path: str,
     available_now: bool = False,
     interval: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep per-file line and malformed-line counts up to date as files arrive."""
     return _start_update_stream(
-        file_line_counts(lines), sink_path, checkpoint_path, available_now, interval
+        file_line_counts(lines), FILE_KEYS, sink_path, checkpoint_path, available_now, interval, snapshot_every
     )
 
 

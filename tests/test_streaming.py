@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from stationframe.sources.files import complete_copies
 from stationframe.sources.lines import parse_obs_lines
 from stationframe.plans.daily import daily_temperatures, monthly_means
 from stationframe.streaming import feed
@@ -57,11 +59,17 @@ def _batch_lines(spark):
     return spark.createDataFrame([r for rows in WAVES for r in rows], SCHEMA)
 
 
-def test_daily_state_counts_late_and_resent_lines_once(spark, scratch):
+@pytest.mark.parametrize("snapshot_every, snapshots", [(100, []), (2, ["1"]), (1, ["0", "1", "2"])])
+def test_daily_state_counts_late_and_resent_lines_once(spark, scratch, snapshot_every, snapshots):
     sink, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
     _run_waves(
-        spark, scratch, lambda s: feed.start_daily_temperatures(s, sink, ckpt, available_now=True)
+        spark,
+        scratch,
+        lambda s: feed.start_daily_temperatures(
+            s, sink, ckpt, available_now=True, snapshot_every=snapshot_every
+        ),
     )
+    assert sorted(complete_copies(spark, feed.snapshots_path(sink))) == snapshots
     got = {(r.station_id, r.date): (r.TMAX, r.TMIN) for r in feed.read_daily(spark, sink).collect()}
     assert got == {
         ("XA1", dt.date(2024, 1, 1)): (12.0, -2.0),
@@ -98,3 +106,17 @@ def test_rejection_counts_per_file(spark, scratch):
     }
     first = feed.read_rejection_counts(spark, sink).where(F.col("file_name") == "d2.csv.gz").first()
     assert first.first_received == T0 + dt.timedelta(days=1)
+
+
+def test_readers_take_old_batches_from_the_snapshot(spark, scratch):
+    """Readers skip the batches before a snapshot, and a replayed batch changes nothing."""
+    sink = os.path.join(scratch, "sink")
+    write = feed.versioned_writer(sink, ["k"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v int"), i)
+    write(spark.createDataFrame(batches[1], "k string, v int"), 1)
+    # Made-up damage: if the first batch were read again, its wrong value would show.
+    spark.createDataFrame([("d", 9)], "k string, v int").write.mode("overwrite").parquet(f"{sink}/batch_id=0")
+    got = feed.latest_versions(spark, sink, ["k"]).collect()
+    assert sorted(map(tuple, got)) == [("a", 2), ("b", 1), ("c", 3)]
