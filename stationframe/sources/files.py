@@ -26,16 +26,13 @@ def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     permissive: an empty or ``""`` field is NULL, text is kept as written (spaces
     included), a value that is not a 32-bit integer becomes NULL while the rest of
     its row stays, missing trailing fields are NULL and extra fields are ignored.
-    Empty lines are skipped. Gzip files are not splittable, so deliver many files
+    Empty lines are skipped; lines of spaces are rows, which is why lines are read as text
+    and parsed one by one. Gzip files are not splittable, so deliver many files
     rather than one large one to read in parallel.
     """
-    return (
-        spark.read.schema(OBSERVATION_SCHEMA)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("value <> ''")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in OBSERVATION_SCHEMA)
+    return lines.select(F.from_csv("value", schema, {"mode": "PERMISSIVE"}).alias("row")).select("row.*")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

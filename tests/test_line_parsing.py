@@ -7,7 +7,7 @@ import gzip
 import os
 import tempfile
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from stationframe.sources.files import read_observations_csv
@@ -31,6 +31,7 @@ line = st.builds(
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(line, min_size=1, max_size=30))
+@example([" ", "A,20240101,TMAX,1,,,S,"])
 def test_parse_matches_csv_reader(spark, lines):
     lines = [t for t in lines if t.replace("\r", "").replace("﻿", "") != ""]
     if not lines:
