@@ -31,14 +31,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that is equal but for white space."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return _keep(docs, kept)
+    rows = _with_row_keys(docs)
+    kept = exact_duplicates(rows, id_col="row_key").where("kept")
+    return _keep(rows, kept).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _keep(docs, groups.where("doc_id = component_id").select("doc_id").distinct())
+    rows = _with_row_keys(docs)
+    groups = near_duplicates(rows, shingle_words=3, max_bits=2, id_col="row_key")
+    return _keep(rows, groups.where("doc_id.number = component_id.number")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +54,22 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packed_documents(docs, read_tokenizer())
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` with ``row_key``, which no two rows share.
+
+    Ids may be missing or repeated. Keys sort by ``doc_id``, with missing ones last, and
+    then by a number that is fixed once the table is written.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number")
+    )
+    return materialize(docs.withColumn("row_key", key), "numbered-documents")
+
+
+def _keep(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose keys are the ``doc_id`` of ``kept``."""
+    numbers = kept.select(F.col("doc_id.number").alias("kept_number"))
+    return rows.join(numbers, F.col("row_key.number") == F.col("kept_number"), "left_semi")
 
 
 STAGES = [
