@@ -29,3 +29,10 @@ def test_one_copy_stays_when_some_have_no_id(spark, stage):
     rows = [(None, WORDS + "  "), (None, WORDS), (5, WORDS), (3, WORDS)]
     assert len(left_after(spark, stage, rows)) == 1
     assert left_after(spark, stage, rows[1:]) == [(3, WORDS)]
+
+
+@pytest.mark.parametrize("stage", STAGES)
+def test_one_copy_stays_when_ids_repeat(spark, stage):
+    other = "this text has an id that a dropped copy bears too"
+    assert left_after(spark, stage, [(7, WORDS)] * 3 + [(3, WORDS), (7, other)]) == [(3, WORDS), (7, other)]
+    assert left_after(spark, stage, [(7, WORDS)] * 3) == [(7, WORDS)]
