@@ -14,8 +14,13 @@ VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 NEVER_SHOWN = frozenset(
-    "head script style template noscript title datalist object iframe svg math".split()
+    "head script style template noscript title datalist object iframe svg annotation annotation-xml "
+    "mphantom".split()
 )
+# Elements that may stand in the head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Drawings and formulas, in which a slash closes a tag.
+FOREIGN = frozenset({"svg", "math"})
 # Elements set apart by an empty line, and those that merely start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -42,10 +47,11 @@ GAP = re.compile(r"[ \t\n\r\f]+")
 class Node:
     """An element with its children: strings and further elements."""
 
-    __slots__ = ("attributes", "children", "tag")
+    __slots__ = ("attributes", "children", "foreign", "tag")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str | None], foreign: bool = False):
         self.tag, self.attributes, self.children = tag, attributes, []
+        self.foreign = foreign or tag in FOREIGN
 
     def hidden(self) -> bool:
         a = self.attributes
@@ -83,13 +89,22 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, {"td", "th", "li", "table", "div", "button"})
         if tag == "body":
             self._close({"head"}, set())
-        node = Node(tag, dict(attrs))
+        elif tag not in IN_HEAD:
+            self._end_head()
+        node = Node(tag, dict(attrs), self.open[-1].foreign)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
 
+    def _end_head(self) -> None:
+        """Close the head if it is the innermost open element."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and self.open[-1].foreign:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         limits = {"table"} if tag in IMPLIED_ENDS else {"td", "th"} if tag != "table" else set()
@@ -101,6 +116,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if GAP.sub("", data):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

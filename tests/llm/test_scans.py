@@ -113,6 +113,11 @@ PAGES = [
     ("a &amp; b&nbsp;<img alt='pic'>", "a & b\xa0pic"),
     ("<pre>x  y\n  z</pre>", "x  y\n  z"),
     ("</div></p>text<td>cell", "textcell"),
+    ("<html><head><title>T</title><h1>News</h1><p>Text</html>", "News\n\nText"),
+    ("<head><meta charset=utf-8>\n<style>x</style>\n Text <b>on</b>", "Text on"),
+    ("<p><svg class='i'/> Hello <math/>you</p>", "Hello you"),
+    ("<svg><path d=''/><image/></svg>after", "after"),
+    ("<math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>", "x=1"),
     ("", ""),
     (None, ""),
 ]
