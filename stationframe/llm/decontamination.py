@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections import defaultdict
 from collections.abc import Callable
@@ -20,12 +21,22 @@ MIN_COVERAGE = 0.8
 BLOCK_CHARS = 16_000_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Letters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Tai, kana and Han.
+UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words of a text; ASCII punctuation parts words like white space."""
-    lowered = (text or "").lower().encode("utf-8", "surrogatepass")
-    return lowered.translate(PUNCTUATION_TO_SPACE).split()
+    """Lower-cased words of a text; ASCII punctuation parts words like white space.
+
+    In scripts written without spaces, every character is a word.
+    """
+    lowered = (text or "").lower()
+    if not lowered.isascii():
+        lowered = UNSPACED.sub(r" \g<0> ", lowered)
+    return lowered.encode("utf-8", "surrogatepass").translate(PUNCTUATION_TO_SPACE).split()
 
 
 def window_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
@@ -69,30 +80,42 @@ def tile_coverage(item: np.ndarray, doc: np.ndarray, min_tile: int = MIN_TILE_WO
 
 
 class Benchmark(NamedTuple):
-    """A block of benchmark items as word numbers, and the items behind each seed hash."""
+    """A block of benchmark items as word numbers, and the items behind each seed hash.
+
+    Items shorter than a tile are kept apart: their ids, by number of words and by the words.
+    """
 
     vocabulary: dict[bytes, int]
     items: list[tuple[int, np.ndarray]]
     seeds: np.ndarray
     items_of_seed: dict[int, list[int]]
+    short_items: dict[int, dict[tuple[int, ...], list[int]]]
 
 
 def prepare_benchmark(rows: list[tuple[int, str | None]]) -> Benchmark:
     """Number the words of benchmark items and index every run of ``MIN_TILE_WORDS`` words."""
     vocabulary: dict[bytes, int] = {}
     items, items_of_seed = [], defaultdict(list)
+    short_items: dict[int, dict[tuple[int, ...], list[int]]] = {}
     for item_id, text in rows:
         numbers = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int64)
         if len(numbers) < MIN_TILE_WORDS:
+            if len(numbers):
+                alike = short_items.setdefault(len(numbers), {})
+                alike.setdefault(tuple(numbers.tolist()), []).append(item_id)
             continue
         for seed in set(window_hashes(numbers, MIN_TILE_WORDS).tolist()):
             items_of_seed[seed].append(len(items))
         items.append((item_id, numbers))
-    return Benchmark(vocabulary, items, np.array(sorted(items_of_seed), np.uint64), dict(items_of_seed))
+    seeds = np.array(sorted(items_of_seed), np.uint64)
+    return Benchmark(vocabulary, items, seeds, dict(items_of_seed), short_items)
 
 
 def contained_items(benchmark: Benchmark, text: str | None, min_coverage: float) -> list[int]:
-    """Ids of the benchmark items of which ``text`` covers at least ``min_coverage``."""
+    """Ids of the benchmark items of which ``text`` covers at least ``min_coverage``.
+
+    Items shorter than a tile must occur as a whole.
+    """
     vocabulary = benchmark.vocabulary
     numbers = np.array([vocabulary.get(w, 0) for w in words_of(text)], np.int64)
     hashes = window_hashes(numbers, MIN_TILE_WORDS)
@@ -104,6 +127,10 @@ def contained_items(benchmark: Benchmark, text: str | None, min_coverage: float)
         for i in benchmark.items_of_seed[int(hashes[hit])]:
             places[i].append(hit)
     found = []
+    for width, ids in benchmark.short_items.items():
+        words = numbers.tolist()
+        for run in set(zip(*(words[k:] for k in range(width)), strict=False)):
+            found += ids.get(run, ())
     for i, starts in places.items():
         item_id, item = benchmark.items[i]
         # Only words in a shared seed can be tiled; a 0 parts runs that are not neighbours.
@@ -111,6 +138,8 @@ def contained_items(benchmark: Benchmark, text: str | None, min_coverage: float)
         for k in range(MIN_TILE_WORDS):
             shared[np.array(starts) + k] = True
         near = np.nonzero(shared)[0]
+        if len(near) < min_coverage * len(item):
+            continue
         breaks = np.nonzero(np.diff(near) > 1)[0] + 1
         doc = np.insert(numbers[near], breaks, 0)
         if tile_coverage(item, doc) >= min_coverage * len(item):
@@ -137,11 +166,13 @@ def with_benchmark_items(
 
     An item counts if greedy string tiling with tiles of five words or more covers
     ``min_coverage`` of its words, in any order. Case and ASCII punctuation do not count.
+    Characters of scripts without spaces are words. An item with fewer than five words
+    counts if the text contains all of them in a row.
 
     The benchmark (``item_id``, ``text``) is compared with all documents in blocks of about
     ``block_chars`` characters; one block suits a usual benchmark, and then the documents
-    are neither shuffled nor written. Items with fewer than five words, NULL texts among
-    them, are never found; NULL documents contain nothing. Repeated items are each listed.
+    are neither shuffled nor written. Items without words, NULL texts among them, are never
+    found; NULL documents contain nothing. Repeated items are each listed.
     All other columns of ``docs`` are kept.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(

@@ -49,6 +49,14 @@ def test_reordered_passages_are_found(spark):
     assert all(r.benchmark_items == [] for r in empty)
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    rows = [(1, "春眠不觉晓,处处闻啼鸟"), (2, "Blue whale"), (3, "ตัวอย่างข้อความ"), (4, "..."), (5, "blue whale!")]
+    items = spark.createDataFrame(rows, "item_id int, text string")
+    texts = ["他说春眠不觉晓,处处闻啼鸟。", "a blue, whale", "whale blue", "นี่คือตัวอย่างข้อความยาว", "春天", "...", None]
+    got = with_benchmark_items(documents(spark, texts), items).collect()
+    assert {r.doc_id: r.benchmark_items for r in got} == {0: [1], 1: [2, 5], 2: [], 3: [3], 4: [], 5: [], 6: []}
+
+
 def test_tiles_do_not_overlap():
     item = np.arange(1, 21)
     assert tile_coverage(item, item) == 20
