@@ -93,13 +93,14 @@ def _fit_pair(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def train_language_model(docs: DataFrame, sample_per_language: int = 800) -> LanguageModel:
-    """Fit the models on about ``sample_per_language`` labelled ``text`` and ``lang`` rows each.
+    """Fit the models on about ``sample_per_language`` different labelled texts of each ``lang``.
 
     The sample is drawn by a hash of the text, so it does not depend on the order or
-    layout of the rows. Rows without a language or without letters teach nothing.
+    layout of the rows, and copies of a text count once. Rows without a language or without letters teach nothing.
     """
     labelled = docs.select("text", "lang").where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    counts = {r["lang"]: r["n"] for r in texts.collect()}
     if not counts:
         raise ValueError("no labelled text to learn languages from")
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, sample_per_language / n)))
@@ -121,7 +122,7 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 800) -> Lan
 
     sample = materialize(
         labelled.where(draw < share[F.col("lang")])
-        .repartition(F.xxhash64("text"))
+        .dropDuplicates(["text", "lang"])
         .select("lang", numbered(number).alias("family"), features("text").alias("values"))
         .where("values is not null"),
         "language-sample",

@@ -56,6 +56,13 @@ def test_one_language_and_none(labelled):
         train_language_model(labelled.withColumn("lang", F.lit(None).cast("string")))
 
 
+def test_copies_of_a_text_teach_once(labelled):
+    copied = labelled.where("doc_id in (0, 60)").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("n")
+    once, often = train_language_model(labelled), train_language_model(labelled.union(copied))
+    for pair, (weights, bias) in once.pairs.items():
+        assert (often.pairs[pair][0] == weights).all() and often.pairs[pair][1] == bias
+
+
 def test_letters():
     assert has_letters("1é") and has_letters("中")
     assert not has_letters("1_ -") and not has_letters(None)
