@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from typing import NamedTuple
+from zlib import crc32
 
 import pandas as pd
 import zstandard
@@ -52,9 +53,18 @@ def size_difference(text: str | None, good: bytes, bad: bytes) -> float:
     return (sizes[1] - sizes[0]) / len(data)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    data = [t.encode("utf-8", "surrogatepass") for t in texts]
-    blocks = [d[i : i + BLOCK_BYTES] for d in data for i in range(0, len(d), BLOCK_BYTES)]
+def sampled_blocks(text: str, sample_chars: int) -> list[bytes]:
+    """Blocks of about ``sample_chars`` characters in all, drawn by hash from the whole text."""
+    data = text.encode("utf-8", "surrogatepass")
+    blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
+    if len(text) <= sample_chars:
+        return blocks
+    n = -(-len(blocks) * sample_chars // len(text))
+    drawn = sorted(range(len(blocks)), key=lambda i: (crc32(blocks[i], i), i))[:n]
+    return [blocks[i] for i in sorted(drawn)]
+
+
+def _dictionary(blocks: list[bytes]) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=COMPRESSION_LEVEL).as_bytes()
 
 
@@ -63,8 +73,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the dictionaries and the curve on ``text`` and ``quality`` (1 good, 0 bad) rows.
 
-    About ``sample_per_label`` texts of each label build the dictionaries, from at most
-    their first ``sample_chars`` characters; about twice as many others fit the curve on
+    About ``sample_per_label`` texts of each label build the dictionaries, a longer one with
+    blocks of about ``sample_chars`` characters from all over it; about twice as many others fit the curve on
     their whole text. Both are drawn by a hash of the text, and copies of a text fall on
     the same side. The curve is weighted to the labels' true shares.
     """
@@ -83,15 +93,20 @@ def train_quality_model(
         known.where((draw < max(share.values())) & (draw < bound)).withColumn("part", part).dropDuplicates(["text", "label"]),
         "quality-sample",
     )
-    texts: dict[float, list[str]] = {0.0: [], 1.0: []}
+
+    @F.pandas_udf(T.ArrayType(T.BinaryType()))
+    def drawn_blocks(values: pd.Series) -> pd.Series:
+        return values.map(lambda t: sampled_blocks(t, sample_chars))
+
+    blocks: dict[float, list[bytes]] = {0.0: [], 1.0: []}
     for row in (
         sample.where("part = 'dictionary'")
-        .select("label", F.substring("text", 1, sample_chars).alias("text"))
-        .orderBy(F.xxhash64("text"))
+        .select("label", F.xxhash64("text").alias("place"), drawn_blocks("text").alias("blocks"))
+        .orderBy("place")
         .collect()
     ):
-        texts[row["label"]].append(row["text"])
-    good, bad = _dictionary(texts[1.0]), _dictionary(texts[0.0])
+        blocks[row["label"]] += map(bytes, row["blocks"])
+    good, bad = _dictionary(blocks[1.0]), _dictionary(blocks[0.0])
 
     @F.pandas_udf(T.DoubleType())
     def difference(values: pd.Series) -> pd.Series:

@@ -92,3 +92,13 @@ def test_long_text_is_compared_throughout(spark):
     good, bad = b"the quick brown fox " * 50, b"JUNK!! SPAM?? " * 50
     start = "the quick brown fox " * 200
     assert size_difference(start, good, bad) > size_difference(start + "JUNK!! SPAM?? " * 2000, good, bad)
+
+
+def test_dictionaries_learn_from_all_over_long_texts(spark):
+    rng = random.Random(9)
+    kinds = {1: "xx", 0: "de"}
+    rows = [(sentence(rng, "en", 1400) + sentence(rng, kinds[i % 2], 3000), i % 2) for i in range(160)]
+    model = train_quality_model(spark.createDataFrame(rows, "text string, quality int"))
+    for _ in range(20):
+        assert size_difference(sentence(rng, "xx"), model.good, model.bad) > 0.02
+        assert size_difference(sentence(rng, "de"), model.good, model.bad) < -0.02
