@@ -18,7 +18,7 @@ from stationframe.operators.stats import describe_columns, equal_width_histogram
 from stationframe.plans import daily as daily_plan
 from stationframe.plans import readings as readings_plan
 from stationframe.plans import temperature as temperature_plan
-from stationframe.sources.files import persist_table, replace_table
+from stationframe.sources.files import persist_table, replace_table, write_table
 from stationframe.sources.tables import fresh_dir, table_location, table_path
 
 
