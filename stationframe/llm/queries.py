@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationframe.llm.alignment import aligned_tokens, read_piece_model
 from stationframe.llm.decontamination import with_benchmark_items
 from stationframe.llm.exact_dedup import exact_duplicates
 from stationframe.llm.html_text import visible_text
@@ -16,6 +17,8 @@ from stationframe.llm.secret_scan import secrets
 from stationframe.llm.simhash_dedup import near_duplicates
 from stationframe.llm.token_store import read_token_documents, write_token_chunks
 from stationframe.llm.tokens import read_tokenizer
+from stationframe.llm.toxicity import DECISION, toxicity_scores, train_toxicity_model
+from stationframe.llm.whitening import whitened_embeddings
 from stationframe.sources.tables import fresh_dir, read_table
 
 
@@ -99,3 +102,28 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents equal but for white space, and the row of each that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitened_embeddings(read_table(spark, data_dir, "embeddings"), max_components=16)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return aligned_tokens(read_table(spark, data_dir, "documents"), read_tokenizer(), read_piece_model())
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = train_toxicity_model(docs.join(labels.where(~held_out), "doc_id"))
+    return toxicity_scores(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DECISION).cast("int").alias("predicted"),
+        "language",
+    )

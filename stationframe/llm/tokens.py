@@ -11,9 +11,12 @@ from string import punctuation
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Distinct units kept between texts, and the longest one kept, in characters.
-CACHED_UNITS, CACHED_LENGTH = 300_000, 32
+# Distinct units in each of the two generations that are kept between texts, and the longest
+# one kept, in characters.
+CACHED_UNITS, CACHED_LENGTH = 150_000, 32
 OTHER_WHITE_SPACE = re.compile(r"[^\S \n]")
+# The same among ASCII characters, which are quicker to look for one by one.
+OTHER_ASCII_WHITE_SPACE = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f"
 # White space that forms a word of its own: all but the last character of a run before text.
 LONG_GAPS = re.compile(r"([ \n]+)(?=[ \n][^ \n])")
 
@@ -36,36 +39,56 @@ class _Units(dict):
     """Ids of a word and the space before it, or of a newline and the word after it.
 
     Keys are the word, or the newline and the word; values are encoded when first asked for.
+    A full dictionary becomes the older generation, from which units in use move back.
     """
 
     letters = _byte_letters()
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-
-    def _merge(self, word: str) -> bytes:
-        """Ids of one whole word of the tokenizer's split, straight from its merge rules."""
-        spelled = word.encode().decode("latin-1").translate(self.letters)
-        return _packed([token.id for token in self.tokenizer.model.tokenize(spelled)])
-
-    def __missing__(self, unit: str) -> bytes:
+        self.tokenize = tokenizer.model.tokenize
+        self.older: dict[str, bytes] = {}
+        self.space, self.newline = self.letters[ord(" ")], self._merge("\n")
+
+    def _merge(self, word: str, before: str = "") -> bytes:
+        """Ids of one whole word of the tokenizer's split, straight from its merge rules.
+
+        ``before`` is the space before the word, as the vocabulary writes it.
+        """
+        if not (word.isascii() and word.isalpha()):
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return packed_ids([token.id for token in self.tokenize(before + word)])
+
+    def _encode(self, unit: str) -> bytes:
+        if unit.isalpha():
+            return self._merge(unit, self.space)
         head = unit.rstrip(punctuation)
         if head.isalpha():
-            ids = self._merge(" " + unit) if head == unit else self[head] + self._merge(unit[len(head) :])
-        elif head[1:].isalpha() and head[0] == "\n":
-            ids = self._merge("\n") + self._merge(head[1:])
-            if head != unit:
-                ids += self._merge(unit[len(head) :])
-        else:
-            text = unit if unit[:1] == "\n" else " " + unit
-            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) < CACHED_UNITS and len(unit) <= CACHED_LENGTH:
+            return self[head] + self._merge(unit[len(head) :])
+        if head[1:].isalpha() and head[0] == "\n":
+            ids = self.newline + self._merge(head[1:])
+            return ids if head == unit else ids + self._merge(unit[len(head) :])
+        text = unit if unit[:1] == "\n" else " " + unit
+        return packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.older.get(unit) or self._encode(unit)
+        if len(unit) <= CACHED_LENGTH:
+            if len(self) >= CACHED_UNITS:
+                self.older = dict(self)
+                self.clear()
             self[unit] = ids
         return ids
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+# Packers of short runs of ids, by their number.
+PACKERS = [struct.Struct(f"<{n}I").pack for n in range(64)]
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    n = len(ids)
+    return PACKERS[n](*ids) if n < len(PACKERS) else struct.pack(f"<{n}I", *ids)
 
 
 class TextEncoder:
@@ -84,13 +107,17 @@ class TextEncoder:
 
     def encode_whole(self, text: str) -> bytes:
         """Token ids of ``text`` in a single call of the tokenizer."""
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of ``text``; NULL counts as empty and has none."""
         if not text:
             return b""
-        if OTHER_WHITE_SPACE.search(text):
+        if text.isascii():
+            others = any(c in text for c in OTHER_ASCII_WHITE_SPACE)
+        else:
+            others = OTHER_WHITE_SPACE.search(text)
+        if others:
             return self.encode_whole(text)
         if not any(gap in text for gap in ("  ", "\n\n", " \n", "\n ")):
             return self._encode_words(text)
