@@ -394,3 +394,32 @@ SELECT station_id, date_int, element, value, m_flag, q_flag, s_flag, obs_time
 FROM observations o
 WHERE NOT EXISTS (FROM d WHERE d.station_id = o.station_id AND d.date_int = o.date_int AND d.element = o.element)
 UNION ALL SELECT * FROM d"""
+
+
+SUSPECT_TEMPERATURES = """
+WITH g AS (
+  SELECT station_id, try_strptime(date_int, '%Y%m%d')::DATE AS date, element, value
+  FROM observations
+  WHERE q_flag IS NULL AND element IN ('TMAX', 'TMIN') AND value IS NOT NULL AND station_id IS NOT NULL
+    AND regexp_full_match(date_int, '[0-9]{8}')),
+m AS (SELECT *, month(date) AS month FROM g WHERE date IS NOT NULL),
+u AS (SELECT station_id, element, month, median(value)::DOUBLE AS usual, count(*) AS n FROM m GROUP BY ALL),
+s AS (SELECT station_id, element, month, usual, greatest(median(abs(value - usual)), 5)::DOUBLE AS spread
+      FROM m JOIN u USING (station_id, element, month) WHERE n >= 10 GROUP BY ALL)
+SELECT station_id, date, element, value, usual, spread
+FROM m JOIN s USING (station_id, element, month) WHERE abs(value - usual) > 6 * spread"""
+
+CLIMATE_DASHBOARD = f"""
+WITH {_DAILY},
+d AS (SELECT *, substr(station_id, 1, 2) AS country, substr(station_id, 3, 1) AS network,
+             date_trunc('month', date)::DATE AS month FROM daily)
+SELECT CASE grouping(country, network) WHEN 0 THEN 'network' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+       country, network, month, count(DISTINCT station_id) AS n_stations, count(*) AS n_days,
+       avg(TMAX) AS Avg_TMAX, avg(TMIN) AS Avg_TMIN, max(TMAX) AS max_TMAX, min(TMIN) AS min_TMIN
+FROM d GROUP BY GROUPING SETS ((month, country, network), (month, country), (month))"""
+
+# The archive with all lines applied, under the name that the daily statement reads.
+_UPDATED = ARCHIVE_UPDATE.replace("FROM observations o", "FROM delivered_before o")
+DAILY_TABLE_REFRESH = f"""
+WITH delivered_before AS (SELECT * FROM observations), observations AS ({_UPDATED})
+SELECT * FROM ({DAILY_TEMPERATURES})"""

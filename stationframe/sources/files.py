@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationframe.sources.schemas import OBSERVATION_SCHEMA
-from stationframe.sources.tables import fresh_dir
 
 SUCCESS_MARKER = "_SUCCESS"
 FORMATS = ("csv", "parquet", "orc")
@@ -138,17 +137,24 @@ def persist_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate folder. Only for folders that the caller made in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    """Persist ``df`` as the one Parquet table at ``target`` and return the table read back.
+    """Write ``df`` as the one Parquet table at ``target`` and return the table read back.
 
     The table is one partition that Spark replaces when the new one is complete, so a failed
-    run leaves the earlier table as it was, and a rerun leaves one copy.
+    run leaves the earlier table as it was, and a rerun leaves one copy. ``df`` is written once
+    and must not read from ``target``.
     """
-    new = persist_table(spark, df, fresh_dir(spark, "new-table"))
-    if new.isEmpty():
+    rows = Observation()
+    counted = df.observe(rows, F.count(F.lit(1)).alias("n"))
+    writer = counted.withColumn("copy", F.lit("current")).write.mode("overwrite").partitionBy("copy")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(target)
+    if not rows.get["n"]:
         # No row, no partition to replace: write the empty table itself.
-        write_table(new, target)
-    else:
-        writer = new.withColumn("copy", F.lit("current")).write.mode("overwrite").partitionBy("copy")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(target)
-    return spark.read.schema(new.schema).parquet(target).select(new.columns)
+        write_table(spark.createDataFrame([], df.schema), target)
+    return spark.read.schema(df.schema).parquet(target).select(df.columns)

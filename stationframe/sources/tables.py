@@ -39,7 +39,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/stationframe/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder itself, which stays the same from one session to the next.
+
+    Spark gives every session a folder of its own below ``spark.checkpoint.dir``; tables that a
+    later session replaces or extends are kept beside these. Where the setting is missing, they
+    last as long as the session's folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else shared_dir(spark)
+
+
 def table_location(spark: SparkSession, name: str, source_path: str) -> str:
     """Where the lasting table ``name`` made from ``source_path`` is kept below the shared folder."""
     source = hashlib.sha256(source_path.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/stationframe/tables/{name}-{source}"
+    return f"{lasting_dir(spark)}/stationframe/tables/{name}-{source}"

@@ -49,7 +49,8 @@ def read_line_stream(
     return reader.parquet(landing_path)
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def trigger(writer, available_now: bool, interval: str | None):
+    """Let a stream take what has landed and stop, or run at an interval, or without a pause."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -74,7 +75,7 @@ def start_parsed_observations(
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, available_now, interval).start(table_path)
+    return trigger(writer, available_now, interval).start(table_path)
 
 
 # ---------------------------------------------------------------- versioned update sink
@@ -106,14 +107,16 @@ def versioned_writer(
 
 
 def latest_versions(
-    spark: SparkSession, sink_path: str, keys: list[str], before: int | None = None
+    spark: SparkSession, sink_path: str, keys: list[str], before: int | None = None, through: int | None = None
 ) -> DataFrame:
     """Current table of a versioned sink: the row of each key from its latest batch.
 
     Reads the last complete snapshot, of those taken ``before`` a batch if one is given,
-    and the batches after it.
+    and the batches after it, or only those ``through`` a batch.
     """
     versions = spark.read.parquet(sink_path)
+    if through is not None:
+        versions = versions.where(F.col(VERSION_COLUMN) <= through)
     taken = [int(name) for name in complete_copies(spark, snapshots_path(sink_path))]
     last = max((n for n in taken if before is None or n < before), default=None)
     if last is not None:
@@ -140,7 +143,7 @@ def _start_update_stream(
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(versioned_writer(sink_path, keys, snapshot_every))
     )
-    return _trigger(writer, available_now, interval).start()
+    return trigger(writer, available_now, interval).start()
 
 
 # ---------------------------------------------------------------- station-day state

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stationframe.plans import analysis, archive, feed, quality, readings, sql, temperature
+from stationframe.plans import analysis, archive, climate, feed, quality, readings, refresh, sql, temperature
 
 from .helpers import duckdb_frame, mismatch
 
@@ -59,6 +59,9 @@ CASES = [
     (analysis.rainfall_regression_analysis, sql.RAINFALL_REGRESSION_ANALYSIS),
     (feed.parse_obs_lines, sql.PARSE_OBS_LINES),
     (archive.archive_update, sql.ARCHIVE_UPDATE),
+    (refresh.daily_table_refresh, sql.DAILY_TABLE_REFRESH),
+    (climate.suspect_temperatures, sql.SUSPECT_TEMPERATURES),
+    (climate.climate_dashboard, sql.CLIMATE_DASHBOARD),
 ]
 
 
@@ -80,6 +83,9 @@ def test_odd_tables_match_sql(spark, data_root):
         (quality.malformed_lines, sql.MALFORMED_LINES),
         (archive.archive_update, sql.ARCHIVE_UPDATE),
         (temperature.spearman_matrix, sql.SPEARMAN_MATRIX),
+        (refresh.daily_table_refresh, sql.DAILY_TABLE_REFRESH),
+        (climate.suspect_temperatures, sql.SUSPECT_TEMPERATURES),
+        (climate.climate_dashboard, sql.CLIMATE_DASHBOARD),
     ]:
         got = job(spark, odd).toPandas()
         assert mismatch(got, duckdb_frame(odd, statement)) is None, job.__name__
