@@ -412,11 +412,11 @@ FROM m JOIN s USING (station_id, element, month) WHERE abs(value - usual) > 6 *
 CLIMATE_DASHBOARD = f"""
 WITH {_DAILY},
 d AS (SELECT *, substr(station_id, 1, 2) AS country, substr(station_id, 3, 1) AS network,
-             date_trunc('month', date)::DATE AS month FROM daily)
+             date_trunc('month', date)::DATE AS first_day FROM daily)
 SELECT CASE grouping(country, network) WHEN 0 THEN 'network' WHEN 1 THEN 'country' ELSE 'all' END AS level,
-       country, network, month, count(DISTINCT station_id) AS n_stations, count(*) AS n_days,
+       country, network, first_day AS month, count(DISTINCT station_id) AS n_stations, count(*) AS n_days,
        avg(TMAX) AS Avg_TMAX, avg(TMIN) AS Avg_TMIN, max(TMAX) AS max_TMAX, min(TMIN) AS min_TMIN
-FROM d GROUP BY GROUPING SETS ((month, country, network), (month, country), (month))"""
+FROM d GROUP BY GROUPING SETS ((first_day, country, network), (first_day, country), (first_day))"""
 
 # The archive with all lines applied, under the name that the daily statement reads.
 _UPDATED = ARCHIVE_UPDATE.replace("FROM observations o", "FROM delivered_before o")
