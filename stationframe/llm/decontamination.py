@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -50,6 +50,43 @@ def window_hashes(numbers: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers 0 to ``n`` of ``base``, modulo 2^64."""
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+class Windows:
+    """Karp-Rabin hashes of a text's runs of words, of any width, while parts of it get marked."""
+
+    def __init__(self, numbers: np.ndarray):
+        n = len(numbers)
+        self.numbers, self.free = numbers, np.ones(n, bool)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(numbers.astype(np.uint64) * _powers(MULTIPLIER, n)[:n], out=self.sums[1:])
+        # Multiplying by the inverse moves every run to the same place, where equal runs hash alike.
+        self.back = _powers(pow(MULTIPLIER, -1, 1 << 64), n)
+
+    def unmarked(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs of ``width`` words without a marked one."""
+        marked = np.concatenate([[0], np.cumsum(~self.free)])
+        starts = np.flatnonzero(marked[width:] == marked[:-width])
+        return starts, (self.sums[starts + width] - self.sums[starts]) * self.back[starts]
+
+
+def longest_shared(a: Windows, b: Windows, least: int, most: int) -> int:
+    """Width of the longest unmarked run that both texts share, between the bounds; 0 if there is none."""
+    found = 0
+    while least <= most:
+        width = (least + most) // 2
+        if np.isin(a.unmarked(width)[1], b.unmarked(width)[1]).any():
+            found, least = width, width + 1
+        else:
+            most = width - 1
+    return found
+
+
 def tile_coverage(item: np.ndarray, doc: np.ndarray, min_tile: int = MIN_TILE_WORDS) -> int:
     """Words of ``item`` covered by greedy string tiling with ``doc``, both as word numbers.
 
@@ -57,25 +94,26 @@ def tile_coverage(item: np.ndarray, doc: np.ndarray, min_tile: int = MIN_TILE_WO
     no other match; this goes on down to runs of ``min_tile`` words. Pieces of a passage
     therefore count in any order, and each at most once.
     """
-    free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
-    covered, width = 0, len(item)
-    while width >= min_tile:
-        in_doc: dict[int, list[int]] = defaultdict(list)
-        wanted = window_hashes(item, width)
-        found = window_hashes(doc, width)
-        for at in np.nonzero(np.isin(found, wanted))[0].tolist():
-            in_doc[int(found[at])].append(at)
-        for i, hashed in enumerate(wanted.tolist()):
-            if not free_item[i : i + width].all():
+    a, b = Windows(item), Windows(doc)
+    covered, width = 0, min(len(item), len(doc)) + 1
+    while width := longest_shared(a, b, min_tile, width - 1):
+        starts, hashes = b.unmarked(width)
+        wanted = a.unmarked(width)
+        places: dict[int, deque[int]] = defaultdict(deque)
+        shared = np.isin(hashes, wanted[1])
+        for start, hashed in zip(starts[shared].tolist(), hashes[shared].tolist(), strict=True):
+            places[hashed].append(start)
+        for i, hashed in zip(*(x.tolist() for x in wanted), strict=True):
+            at = places.get(hashed)
+            if not at or not a.free[i : i + width].all():
                 continue
-            for at in in_doc.get(hashed, ()):
-                same = np.array_equal(item[i : i + width], doc[at : at + width])
-                if same and free_doc[at : at + width].all():
-                    free_item[i : i + width] = False
-                    free_doc[at : at + width] = False
-                    covered += width
-                    break
-        width -= 1
+            # A run that another tile has reached stays out of use.
+            while at and not b.free[at[0] : at[0] + width].all():
+                at.popleft()
+            if at and np.array_equal(item[i : i + width], doc[at[0] : at[0] + width]):
+                start = at.popleft()
+                a.free[i : i + width] = b.free[start : start + width] = False
+                covered += width
     return covered
 
 
