@@ -14,8 +14,8 @@ VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 NEVER_SHOWN = frozenset(
-    "head script style template noscript title datalist object iframe svg annotation annotation-xml "
-    "mphantom".split()
+    "head script style template noscript title datalist object iframe annotation annotation-xml "
+    "mphantom defs desc metadata symbol clippath".split()
 )
 # Elements that may stand in the head; anything else ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -25,7 +25,7 @@ FOREIGN = frozenset({"svg", "math"})
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | frozenset(
     "address article aside body dd details div dt fieldset figcaption footer form header html "
-    "legend li main nav option section summary".split()
+    "legend li main nav option section summary text".split()
 )
 # Open elements that a start tag closes, and the elements beyond which it closes nothing.
 IMPLIED_ENDS = {
@@ -118,6 +118,9 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if GAP.sub("", data):
             self._end_head()
+        if self.open[-1].tag == "pre" and not self.open[-1].children:
+            # A line break right after the start tag doesn't count.
+            data = data.removeprefix("\r").removeprefix("\n")
         self.open[-1].children.append(data)
 
 
@@ -136,6 +139,15 @@ class Page:
         if text:
             self.line.append(text)
 
+    def write_as_is(self, text: str) -> None:
+        """Keep all white space, line breaks included."""
+        first, *others = text.replace("\r\n", "\n").split("\n")
+        self.line.append(first)
+        for other in others:
+            self.lines.append((self.prefix + "".join(self.line)).rstrip())
+            self.prefix = " " * len(self.prefix)
+            self.line = [other]
+
     def end_line(self) -> None:
         text = "".join(self.line).rstrip(" ")
         if text:
@@ -155,6 +167,31 @@ class Page:
         return "\n".join(self.lines)
 
 
+class Table:
+    """Rows of cells under construction; cells over several columns or rows leave blanks beside them."""
+
+    def __init__(self):
+        self.rows: list[list[str]] = []
+        # For each column, the first row that no earlier cell reaches into.
+        self.free_from: dict[int, int] = {}
+
+    def add(self, cell: str, columns: int, rows: int) -> None:
+        if not self.rows:
+            self.rows.append([])
+        row, at = self.rows[-1], len(self.rows) - 1
+        while self.free_from.get(len(row), 0) > at:
+            row.append("")
+        for column in range(len(row), len(row) + columns):
+            self.free_from[column] = at + rows
+        row += [cell, *[""] * (columns - 1)]
+
+
+def _span(node: Node, name: str) -> int:
+    """How many columns or rows a cell covers, at most as many as browsers allow."""
+    value = (node.attributes.get(name) or "").strip()
+    return min(max(int(value), 1), 1000) if value.isascii() and value.isdigit() and len(value) < 10 else 1
+
+
 def aligned_rows(rows: list[list[str]]) -> list[str]:
     """Rows of cells as lines, with each column padded to its widest cell."""
     widths = [0] * max(map(len, rows), default=0)
@@ -166,16 +203,14 @@ def aligned_rows(rows: list[list[str]]) -> list[str]:
 
 def render(root: Node) -> str:
     """Text of all visible nodes below ``root``, without recursion, however deep they lie."""
-    pages, tables, lists = [Page()], [], []
+    pages, tables, lists, open_pre = [Page()], [], [], 0
     todo: list[tuple[Node | str, bool]] = [(root, True)]
     while todo:
         node, entering = todo.pop()
         page = pages[-1]
         if isinstance(node, str):
-            if any(isinstance(x, Node) and x.tag == "pre" for x, e in todo if not e) and "\n" in node:
-                for line in node.strip("\n").split("\n"):
-                    page.line.append(line)
-                    page.end_line()
+            if open_pre:
+                page.write_as_is(node)
             else:
                 page.write(node)
             continue
@@ -185,26 +220,30 @@ def render(root: Node) -> str:
                 continue
             todo.append((node, False))
             todo.extend((child, True) for child in reversed(node.children))
+        if tag == "pre":
+            open_pre += 1 if entering else -1
         if tag == "br" and entering:
-            page.end_line()
+            if open_pre:
+                page.write_as_is("\n")
+            else:
+                page.end_line()
         elif tag == "img" and entering:
             page.write(node.attributes.get("alt") or "")
         elif tag in ("td", "th") and tables:
             if entering:
                 pages.append(Page())
             else:
-                if not tables[-1]:
-                    tables[-1].append([])
-                tables[-1][-1].append(" ".join(pages.pop().text().split()))
+                text = " ".join(pages.pop().text().split())
+                tables[-1].add(text, _span(node, "colspan"), _span(node, "rowspan"))
         elif tag == "tr" and tables:
             if entering:
-                tables[-1].append([])
+                tables[-1].rows.append([])
         elif tag == "table":
             page.blank_line()
             if entering:
-                tables.append([])
+                tables.append(Table())
             else:
-                for line in aligned_rows([row for row in tables.pop() if any(row)]):
+                for line in aligned_rows([row for row in tables.pop().rows if any(row)]):
                     page.line.append(line)
                     page.end_line()
                 page.blank_line()
@@ -241,7 +280,8 @@ def visible_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     """``page_id`` and ``text`` of every page.
 
     Headings, paragraphs, lists and tables are set apart by empty lines, list items carry
-    their bullet or number, and table cells are aligned in columns. Scripts, styles,
+    their bullet or number, and table cells are aligned in columns. Preformatted text keeps its
+    white space. Scripts, styles,
     the head and elements hidden by attribute or inline style are left out. Broken markup
     is read as far as it goes. NULL pages give an empty text. Other columns are
     ignored, and repeated rows are each returned.
