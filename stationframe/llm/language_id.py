@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 from typing import NamedTuple
 
@@ -32,7 +31,6 @@ FAMILIES = {
     "dravidian": ("kn", "ml", "ta", "te"),
     "austronesian": ("id", "jv", "mg", "ms", "su", "tl"),
 }
-LETTER = re.compile(r"[^\W\d_]")
 # Buckets for hashed runs of three bytes.
 BUCKETS = 1024
 MIXER = np.uint32(2654435761)
@@ -59,7 +57,7 @@ def text_features(text: str) -> np.ndarray:
 
 
 def has_letters(text: str | None) -> bool:
-    return bool(text and LETTER.search(text))
+    return any(map(str.isalpha, text or ""))
 
 
 def linear_svm(x: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, float]:
@@ -96,9 +94,10 @@ def train_language_model(docs: DataFrame, sample_per_language: int = 800) -> Lan
     """Fit the models on about ``sample_per_language`` different labelled texts of each ``lang``.
 
     The sample is drawn by a hash of the text, so it does not depend on the order or
-    layout of the rows, and copies of a text count once. Rows without a language or without letters teach nothing.
+    layout of the rows, and copies of a text count once. Rows without a language or
+    without letters teach nothing; a language found only on such rows is never predicted.
     """
-    labelled = docs.select("text", "lang").where("lang is not null and text is not null")
+    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
     counts = {r["lang"]: r["n"] for r in texts.collect()}
     if not counts:
