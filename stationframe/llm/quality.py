@@ -65,7 +65,11 @@ def sampled_blocks(text: str, sample_chars: int) -> list[bytes]:
 
 
 def _dictionary(blocks: list[bytes]) -> bytes:
-    return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=COMPRESSION_LEVEL).as_bytes()
+    """A dictionary trained on text blocks, or their text itself where there is too little to train on."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=COMPRESSION_LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(blocks)[-DICTIONARY_BYTES:]
 
 
 def train_quality_model(
@@ -76,7 +80,8 @@ def train_quality_model(
     About ``sample_per_label`` texts of each label build the dictionaries, a longer one with
     blocks of about ``sample_chars`` characters from all over it; about twice as many others fit the curve on
     their whole text. Both are drawn by a hash of the text, and copies of a text fall on
-    the same side. The curve is weighted to the labels' true shares.
+    the same side. The curve is weighted to the labels' true shares. If a side lacks a label,
+    for want of texts, the whole sample serves as both.
     """
     known = labelled.select("text", F.col("quality").cast("double").alias("label")).where(
         "label in (0, 1) and length(text) > 0"
@@ -94,13 +99,16 @@ def train_quality_model(
         "quality-sample",
     )
 
+    apart = sample.select("label", "part").distinct().count() == 4
+    for_dictionaries, for_curve = (sample.where(F.col("part") == x) if apart else sample for x in ("dictionary", "curve"))
+
     @F.pandas_udf(T.ArrayType(T.BinaryType()))
     def drawn_blocks(values: pd.Series) -> pd.Series:
         return values.map(lambda t: sampled_blocks(t, sample_chars))
 
     blocks: dict[float, list[bytes]] = {0.0: [], 1.0: []}
     for row in (
-        sample.where("part = 'dictionary'")
+        for_dictionaries
         .select("label", F.xxhash64("text").alias("place"), drawn_blocks("text").alias("blocks"))
         .orderBy("place")
         .collect()
@@ -114,7 +122,7 @@ def train_quality_model(
 
     kept = {label: min(1.0, x) for label, x in share.items()}
     curve = materialize(
-        sample.where("part = 'curve'").select(
+        for_curve.select(
             "label",
             difference("text").alias("difference"),
             F.when(F.col("label") == 1, 1 / kept[1.0]).otherwise(1 / kept[0.0]).alias("weight"),
