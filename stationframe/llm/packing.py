@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationframe.llm.storage import materialize
-from stationframe.llm.tokens import text_encoder
+from stationframe.llm.tokens import release_encoder, text_encoder
 
 ID_BYTES = 4
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -145,6 +145,9 @@ def packed_documents(
                     rows.append((doc_id, i, start, length, crc32(part), task, seen[length]))
                     seen[length] += 1
             yield pd.DataFrame(rows, columns=PIECE_COLUMNS).astype({"doc_id": "Int64"})
+        # Later stages run in the same Python processes and need the memory.
+        del encoder
+        release_encoder()
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

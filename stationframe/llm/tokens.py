@@ -8,6 +8,7 @@ import struct
 from functools import lru_cache
 from string import punctuation
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -48,6 +49,8 @@ class _Units(dict):
         self.tokenizer = tokenizer
         self.tokenize = tokenizer.model.tokenize
         self.older: dict[str, bytes] = {}
+        # Punctuation after words, of which there is little of different kinds.
+        self.tail = lru_cache(maxsize=4096)(self._merge)
         self.space, self.newline = self.letters[ord(" ")], self._merge("\n")
 
     def _merge(self, word: str, before: str = "") -> bytes:
@@ -64,10 +67,10 @@ class _Units(dict):
             return self._merge(unit, self.space)
         head = unit.rstrip(punctuation)
         if head.isalpha():
-            return self[head] + self._merge(unit[len(head) :])
+            return self[head] + self.tail(unit[len(head) :])
         if head[1:].isalpha() and head[0] == "\n":
             ids = self.newline + self._merge(head[1:])
-            return ids if head == unit else ids + self._merge(unit[len(head) :])
+            return ids if head == unit else ids + self.tail(unit[len(head) :])
         text = unit if unit[:1] == "\n" else " " + unit
         return packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -139,3 +142,9 @@ class TextEncoder:
 def text_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of this Python process for a tokenizer file's content."""
     return TextEncoder(tokenizer_json)
+
+
+def release_encoder() -> None:
+    """Forget this process's encoder and give its memory back to the system."""
+    text_encoder.cache_clear()
+    pa.system_memory_pool().release_unused()
