@@ -61,7 +61,7 @@ class PieceEncoder:
 
     def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of a space and each text, as little-endian unsigned 32-bit integers; none for empty texts."""
-        if len(self.known) > 2 * CACHED_UNITS:
+        if len(self.known) > CACHED_UNITS:
             self.known = {}
         words: list[list[str] | None] = []
         new: set[str] = set()
