@@ -7,6 +7,9 @@ All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,34 +22,58 @@ from stationframe.llm.storage import materialize
 from stationframe.llm.tokens import read_tokenizer
 from stationframe.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED_COLUMNS = ("doc_id", "text", "lang")
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Let a stage add columns of its own, and return those of its input unchanged.
+
+    Columns that no stage uses are renamed meanwhile, so they may have any name.
+    """
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        names = [c if c in USED_COLUMNS else f"other_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), data_dir).select(names).toDF(*docs.columns)
+
+    return apart
+
 
+@keeps_columns
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language, and fill in the language where it is missing."""
-    labelled = docs.where("lang is not null and text is not null")
-    if labelled.isEmpty():
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+    """Drop documents without letters, and fill in the language where it is missing.
+
+    If no text with letters has a language, there is none to learn, and it stays missing.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if lettered.where("lang is not null").isEmpty():
+        return lettered
     found = with_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
 
+@keeps_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that is equal but for white space."""
     rows = _with_row_keys(docs)
     kept = exact_duplicates(rows, id_col="row_key").where("kept")
-    return _keep(rows, kept).select(docs.columns)
+    return _keep(rows, kept)
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     rows = _with_row_keys(docs)
     groups = near_duplicates(rows, shingle_words=3, max_bits=2, id_col="row_key")
-    return _keep(rows, groups.where("doc_id.number = component_id.number")).select(docs.columns)
+    return _keep(rows, groups.where("doc_id.number = component_id.number"))
 
 
+@keeps_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
     found = with_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("benchmark_items") == 0).select(docs.columns)
+    return found.where(F.size("benchmark_items") == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
