@@ -15,19 +15,20 @@ from stationframe.llm.storage import materialize
 
 # Bytes of the short strings by which long ones are found.
 SEED_BYTES = 40
-BASE = 0x9E3779B97F4A7C15
+# Odd bases of two independent hashes. Strings count as equal if both agree.
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 # Windows that share a seed are compared all together first, then in runs of these sizes.
 RUN_SIZES = (8, 1)
 # Windows handled together; places within a stretch must fit in POSITION_BITS.
 STRETCH, POSITION_BITS = 1 << 19, 20
 
 
-@lru_cache(maxsize=1)
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=len(BASES))
+def _tables(base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random number per byte value, and the powers of the base and of its inverse."""
-    values = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
-    up = np.full(STRETCH + 4096, BASE, np.uint64)
-    down = np.full(STRETCH + 4096, pow(BASE, -1, 1 << 64), np.uint64)
+    values = np.random.default_rng(base).integers(0, 1 << 64, 256, np.uint64)
+    up = np.full(STRETCH + 4096, base, np.uint64)
+    down = np.full(STRETCH + 4096, pow(base, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return values, np.cumprod(up), np.cumprod(down)
 
@@ -40,8 +41,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 class Hashes:
     """Rolling hashes of all substrings of a stretch of bytes."""
 
-    def __init__(self, data: np.ndarray):
-        values, up, self.down = _tables()
+    def __init__(self, data: np.ndarray, base: int = BASES[0]):
+        values, up, self.down = _tables(base)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * up[: len(data)], out=self.sums[1:])
 
@@ -54,8 +55,9 @@ class Runs(NamedTuple):
     """Runs of consecutive windows around a common seed, as arrays with an item for each run.
 
     ``core`` hashes bytes that all windows of the run contain, and ``content`` all bytes under
-    them. Equal windows lie in runs with equal cores. Runs with equal contents hold the same
-    windows, and no two windows of a run are equal. A run has ``more`` windows after its
+    them, with another base. Equal windows lie in runs with equal cores. Runs with equal cores and
+    contents hold the same windows, and no two windows of a run are equal. A run of one window
+    has two independent hashes of it, 128 bits together. A run has ``more`` windows after its
     ``first``, and its seed starts ``within`` bytes after that one.
     """
 
@@ -89,7 +91,7 @@ def seed_runs(data: np.ndarray, length: int) -> Runs:
     first = np.concatenate([[0], np.nonzero(np.diff(place))[0] + 1])
     last = np.append(first[1:], len(place)) - 1
     within = place[first] - first
-    content = _mixed(hashes.of(first, last + length) + within.astype(np.uint64))
+    content = _mixed(Hashes(data, BASES[1]).of(first, last + length) + within.astype(np.uint64))
     return Runs(seeds[place[first]], content, first, last - first, within)
 
 
@@ -111,7 +113,7 @@ def shorter_runs(
     begin = np.maximum(first[of], end - size + 1)
     last = np.minimum((first + more)[of], end)
     core = _mixed(hashes.of(end, end - size + 1 + length) + distance.astype(np.uint64))
-    content = _mixed(hashes.of(begin, last + length) + (seed - begin).astype(np.uint64))
+    content = _mixed(Hashes(data, BASES[1]).of(begin, last + length) + (seed - begin).astype(np.uint64))
     return Runs(core, content, begin, last - begin, seed - begin)
 
 
@@ -244,7 +246,7 @@ def without_repeats(
     Other columns are ignored, whatever their names. An empty table gives an empty result.
 
     Only windows whose least seed occurs more than once can repeat. Runs of windows with
-    the same bytes are settled by one hash; where runs with a common seed differ, shorter
+    the same bytes are settled by two hashes; where runs with a common seed differ, shorter
     ones are compared, and single windows last. Hot passages are reduced to their first
     place on every task before they are shuffled.
     """

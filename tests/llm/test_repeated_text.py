@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from stationframe.llm.repeated_text import without_repeats
+from stationframe.llm.repeated_text import RUN_SCHEMA, _settled, seed_runs, shorter_runs, without_repeats
 from tests.llm.helpers import documents
 
 
@@ -59,3 +60,18 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in without_repeats(different).collect())[3:] == [(5, 0), (5, 0)]
     with pytest.raises(ValueError, match="length"):
         without_repeats(docs, 10)
+
+
+def test_windows_that_share_one_of_two_hashes_are_not_repeats(spark):
+    rows = [(1, 5, 70, 0, 0, 0), (2, 5, 71, 0, 0, 0), (3, 6, 71, 0, 0, 0), (4, 6, 71, 9, 0, 0)]
+    settled = {r.doc_id: r.repeated for r in _settled(spark.createDataFrame(rows, RUN_SCHEMA)).collect()}
+    assert {i for i, repeated in settled.items() if repeated} == {4}
+
+
+def test_single_windows_have_two_independent_hashes():
+    data = np.random.default_rng(3).integers(0, 256, 400, np.uint8)
+    runs = seed_runs(data, 100)
+    single = shorter_runs(data, 100, 1, runs.first, runs.more, runs.within)
+    assert len(single.core) == 301 and not single.more.any()
+    assert not np.isin(single.core, single.content).any()
+    assert len(set(single.core)) == len(set(single.content)) == 301
