@@ -7,6 +7,7 @@ processing and shuffles nothing but one small histogram.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,41 @@ CAPITAL, DIGIT, SYMBOL = 0.01 / 26, 0.005 / 10, 0.005 / 4
 MAX_DEVIATION = 3.5
 FALSE_DISCOVERY_RATE = 0.001
 MAX_EVIDENCE = 100
+# Items that are summed together when matches are placed in a text.
+SUMMED_BLOCK = 64
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` mentions it in a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(sizes: Column) -> Column:
+    """For each item of an array of integers, the sum of the items before it.
+
+    Sums are taken over blocks first, so the work hardly grows faster than the array.
+    """
+
+    def total(values: Column, start: Column, end: Column) -> Column:
+        places = F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(places, F.lit(0), lambda a, i: a + values[i])
+
+    def sums(sizes: Column) -> Column:
+        n = F.size(sizes)
+        blocks = F.sequence(F.lit(0), (n / SUMMED_BLOCK).cast("int"))
+        in_block = F.transform(
+            blocks, lambda b: total(sizes, b * SUMMED_BLOCK, F.least(n, (b + 1) * SUMMED_BLOCK))
+        )
+        before = bound(in_block, lambda x: F.transform(blocks, lambda b: total(x, F.lit(0), b)))
+        return bound(
+            before,
+            lambda x: F.transform(
+                sizes,
+                lambda _, i: x[(i / SUMMED_BLOCK).cast("int")] + total(sizes, i - i % SUMMED_BLOCK, i),
+            ),
+        )
+
+    return bound(sizes, sums)
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -54,23 +90,23 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     between = F.transform(F.split(text, pattern, -1), F.length)
-    pieces = F.arrays_zip(between.alias("gap"), F.transform(whole, F.length).alias("size"), value.alias("value"))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    pieces = F.filter(
+        F.arrays_zip(between.alias("gap"), F.transform(whole, F.length).alias("size"), value.alias("value")),
+        lambda piece: piece["size"].isNotNull(),
+    )
 
-    def add(found: Column, piece: Column) -> Column:
-        start = found["at"] + piece["gap"]
-        end = start + F.coalesce(piece["size"], F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(
-            end.alias("at"),
-            F.when(piece["size"].isNull(), found["spans"])
-            .otherwise(F.concat(found["spans"], F.array(span)))
-            .alias("spans"),
+    def placed(pieces: Column) -> Column:
+        before = running_sums(F.transform(pieces, lambda p: p["gap"] + p["size"]))
+        return F.zip_with(
+            pieces,
+            before,
+            lambda p, at: F.struct(
+                (at + p["gap"]).alias("start"), (at + p["gap"] + p["size"]).alias("end"), p["value"].alias("value")
+            ),
         )
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    spans = F.aggregate(pieces, start, add, lambda found: found["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(text.rlike(pattern), bound(pieces, placed)).otherwise(empty)
 
 
 def _count(token: Column, characters: str) -> Column:
@@ -132,12 +168,16 @@ def looks_random(token: Column) -> Column:
 
     codes = F.transform(characters, lambda c: F.ascii(c).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x) / n
-    centred = F.transform(codes, lambda x: x - mean)
-    ahead = F.slice(centred, F.lit(2), F.length(token))
-    products = F.zip_with(F.slice(centred, F.lit(1), F.length(token) - 1), ahead, lambda a, b: a * b)
-    variance = F.aggregate(centred, F.lit(0.0), lambda a, x: a + x * x)
-    serial = F.aggregate(products, F.lit(0.0), lambda a, x: a + x)
-    related = F.when(variance > 0, F.abs(serial / variance) * F.sqrt(n)).otherwise(F.lit(math.inf))
+    centred = bound(mean, lambda m: F.transform(codes, lambda x: x - m))
+
+    def correlation(x: Column) -> Column:
+        ahead = F.slice(x, F.lit(2), F.length(token))
+        products = F.zip_with(F.slice(x, F.lit(1), F.length(token) - 1), ahead, lambda a, b: a * b)
+        variance = F.aggregate(x, F.lit(0.0), lambda a, v: a + v * v)
+        serial = F.aggregate(products, F.lit(0.0), lambda a, v: a + v)
+        return F.when(variance > 0, F.abs(serial / variance) * F.sqrt(n)).otherwise(F.lit(math.inf))
+
+    related = bound(centred, correlation)
     return (uneven <= MAX_DEVIATION) & (off_runs <= MAX_DEVIATION) & (related <= MAX_DEVIATION)
 
 

@@ -95,6 +95,16 @@ def test_known_secrets_match_plain_search(spark):
         assert set(filter(None, got[i].known.split(","))) <= set(got[i].spans.split(","))
 
 
+def test_very_many_matches_and_very_long_tokens(spark):
+    digest, n = "0123456789abcdef" * 2, 30_000
+    rng = random.Random(4)
+    blob = "".join(rng.choices("ABCDEFGHabcdefgh01234567", k=200_000))
+    many = f"é {digest}\n" * n
+    got = {r.doc_id: r for r in secrets(documents(spark, [many, blob])).collect()}
+    assert got[0].n_hex == n and got[0].known == known_spans(many)
+    assert got[1].known == ""
+
+
 def test_random_tokens_are_told_from_words(spark):
     rng = random.Random(8)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
