@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationframe.sources.files import persist_table, remove_folder, replace_table
-from stationframe.sources.lines import LEADING_BOM, malformed_reason, parsed_fields
+from stationframe.sources.lines import LEADING_BOM, line_text, malformed_reason, typed_fields
 from stationframe.sources.schemas import OBSERVATION_COLUMNS
 from stationframe.sources.tables import fresh_dir, read_table, table_location, table_path
 
@@ -25,8 +25,11 @@ def delivered_rows(lines: DataFrame) -> DataFrame:
     Malformed lines and lines without one of the three keys are left out.
     """
     clean = F.regexp_replace(F.regexp_replace("line", LEADING_BOM, ""), SURROUNDING_SPACE, "")
-    rows = lines.where(malformed_reason("line").isNull()).select("received_at", "line_id", *parsed_fields(clean))
-    return rows.dropna(subset=CELL)
+    # As the only element of an exploded array, the fields are split off once for each line, and not
+    # again for every column and filter that uses them.
+    split = F.explode(F.array(F.split(line_text(clean), ",", -1))).alias("fields")
+    fields = lines.where(malformed_reason("line").isNull()).select("received_at", "line_id", split)
+    return fields.select("received_at", "line_id", *typed_fields("fields")).dropna(subset=CELL)
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:

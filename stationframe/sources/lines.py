@@ -44,7 +44,12 @@ def parsed_fields(
     text = line_text(line)
     if first_line is not None:
         text = F.when(first_line, F.regexp_replace(text, LEADING_BOM, "")).otherwise(text)
-    fields = F.split(text, ",", -1)
+    return typed_fields(F.split(text, ",", -1))
+
+
+def typed_fields(fields: str | Column) -> list[Column]:
+    """The 8 observation columns from the text fields of a line."""
+    fields = F.col(fields) if isinstance(fields, str) else fields
     cols = []
     for i, name in enumerate(OBSERVATION_COLUMNS):
         cell = _field(fields, i)
