@@ -21,6 +21,13 @@ def tasks(df):
     return df.select(F.spark_partition_id()).distinct().count()
 
 
+def test_discovered_pivot_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 50)
+    wide = reshape.pivot_discovered(observations(spark), ["station_id", "date_int"])
+    assert wide.count() == 200
+    assert tasks(wide) > 4
+
+
 def test_fields_of_a_line_are_split_once(spark):
     schema = "line string, line_id long, received_at timestamp"
     rows = delivered_rows(spark.createDataFrame([("S1,20240101,TMAX,5,,,H,", 1, None)], schema))
