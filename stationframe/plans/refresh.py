@@ -24,7 +24,8 @@ def _month(date: str | Column) -> Column:
 
 def store_daily(daily: DataFrame, target: str) -> None:
     """Store a whole station-day table at ``target``, in place of any earlier one."""
-    by_month = daily.withColumn(STORED_BY, _month("date")).repartition(STORED_BY)
+    # Rebalancing keeps a month together, but splits a large one among several tasks.
+    by_month = daily.withColumn(STORED_BY, _month("date")).hint("rebalance", F.col(STORED_BY))
     write_table(by_month, target, partition_by=[STORED_BY])
 
 
@@ -58,7 +59,7 @@ def refresh_daily(spark: SparkSession, target: str, archive: DataFrame, lines: D
         marks = spark.createDataFrame([(m,) for m in months], f"{STORED_BY} string")
         new = days.withColumn(STORED_BY, _month("date")).unionByName(others).unionByName(marks, allowMissingColumns=True)
         # The new months are complete before any stored one is touched.
-        written = persist_table(spark, new, made[1]).repartition(STORED_BY)
+        written = persist_table(spark, new, made[1]).hint("rebalance", F.col(STORED_BY))
         writer = written.write.mode("overwrite").partitionBy(STORED_BY).option("partitionOverwriteMode", "dynamic")
         writer.parquet(target)
     for path in made[: 2 if months else 1]:

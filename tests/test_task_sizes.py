@@ -28,6 +28,21 @@ def test_discovered_pivot_is_spread_over_tasks(spark, monkeypatch):
     assert tasks(wide) > 4
 
 
+def test_a_large_month_is_stored_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    days = spark.range(0, 40_000, 1, 8).select(
+        F.md5(F.col("id").cast("string")).alias("station_id"), F.lit("2024-01-01").cast("date").alias("date")
+    )
+    spark.conf.set(size, "100k")
+    try:
+        refresh.store_daily(days, f"{tmp_path}/daily")
+    finally:
+        spark.conf.set(size, before)
+    assert refresh.read_daily(spark, f"{tmp_path}/daily").count() == 40_000
+    assert len(list(tmp_path.glob("daily/stored_month=202401/*.parquet"))) > 1
+
+
 def test_fields_of_a_line_are_split_once(spark):
     schema = "line string, line_id long, received_at timestamp"
     rows = delivered_rows(spark.createDataFrame([("S1,20240101,TMAX,5,,,H,", 1, None)], schema))
