@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationframe.functions.dates import COMPACT_DATE_PATTERN, month_of, parse_compact_date
 from stationframe.functions.quality import good_observation, is_element, loosely_element
+from stationframe.operators.reshape import spread_by
 from stationframe.plans import readings as readings_plan
 from stationframe.plans.temperature import load_observations
 from stationframe.sources.files import persist_table
@@ -117,7 +118,8 @@ def duplicate_element_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     good = load_observations(spark, data_dir).where(good_observation(TEMPERATURE_ELEMENTS))
     return (
-        good.groupBy("station_id", "date_int", "element")
+        spread_by(good, ["station_id", "date_int", "element"])
+        .groupBy("station_id", "date_int", "element")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("value").alias("n_values"),

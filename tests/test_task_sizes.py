@@ -28,6 +28,14 @@ def test_discovered_pivot_is_spread_over_tasks(spark, monkeypatch):
     assert tasks(wide) > 4
 
 
+def test_duplicate_readings_are_spread_over_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 50)
+    observations(spark).write.parquet(f"{tmp_path}/observations.parquet")
+    found = quality.duplicate_element_readings(spark, str(tmp_path))
+    assert {r.n_rows for r in found.collect()} == {2}
+    assert tasks(found) > 4
+
+
 def test_a_large_month_is_stored_by_several_tasks(spark, tmp_path):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
