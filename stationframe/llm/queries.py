@@ -17,6 +17,7 @@ from stationframe.llm.secret_scan import secrets
 from stationframe.llm.simhash_dedup import near_duplicates
 from stationframe.llm.token_store import read_token_documents, write_token_chunks
 from stationframe.llm.tokens import read_tokenizer
+from stationframe.llm.storage import labelled_rows
 from stationframe.llm.toxicity import DECISION, toxicity_scores, train_toxicity_model
 from stationframe.llm.whitening import whitened_embeddings
 from stationframe.sources.tables import fresh_dir, read_table
@@ -119,7 +120,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.join(labels.where(~held_out), "doc_id"))
+    model = train_toxicity_model(labelled_rows(docs, labels.where(~held_out), "doc_id"))
     return toxicity_scores(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+import zlib
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -40,7 +41,7 @@ BLOCK_SCHEMA = "held binary, labels binary, lengths binary, buckets binary"
 PARAMETER_SCHEMA = "part int, rows binary, data binary"
 # Texts that are scored together.
 SCORED_TEXTS = 256
-# Groups of parameter rows that are averaged apart from each other.
+# Groups of parameter rows, by the remainder of their number, that are averaged apart from each other.
 PARAMETER_PARTS = 64
 # Outputs are counted in steps of this size when thresholds are sought.
 OUTPUT_STEP = 0.001
@@ -237,11 +238,12 @@ def best_threshold(outputs: np.ndarray, toxic: np.ndarray, weights: np.ndarray)
 def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     """One row that holds a whole block of texts."""
     rows = rows.sort_values(["place", "label", "words"])
+    words = [zlib.decompress(w) for w in rows["words"]]
     packed = {
         "held": (rows["place"].to_numpy() % 4 == 0).tobytes(),
         "labels": rows["label"].to_numpy(np.int8).tobytes(),
-        "lengths": (rows["words"].map(len).to_numpy() // 4).astype(np.int32).tobytes(),
-        "buckets": b"".join(rows["words"]),
+        "lengths": (np.array([len(w) for w in words]) // 4).astype(np.int32).tobytes(),
+        "buckets": zlib.compress(b"".join(words), 1),
     }
     return pd.DataFrame({name: [data] for name, data in packed.items()})
 
@@ -251,7 +253,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[np.ndarray],
     for batch in batches:
         for held, labels, lengths, buckets in batch.itertuples(index=False):
             ends = np.cumsum(np.frombuffer(lengths, np.int32))[:-1]
-            yield np.split(np.frombuffer(buckets, np.int32), ends), np.frombuffer(labels, np.int8), np.frombuffer(held, bool)
+            yield np.split(np.frombuffer(zlib.decompress(buckets), np.int32), ends), np.frombuffer(labels, np.int8), np.frombuffer(held, bool)
 
 
 def _learned(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
@@ -271,19 +273,33 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"bucket": found, "clean": counts[0], "toxic": counts[1]})
 
 
-def _parameter_rows(part: int, rows: np.ndarray, values: np.ndarray) -> pd.DataFrame:
-    """Some rows of parameters with their squares, packed in one row."""
-    return pd.DataFrame({"part": [part], "rows": [rows.astype(np.int32).tobytes()], "data": [values.astype(np.float32).tobytes()]})
+def _short(values: np.ndarray) -> np.ndarray:
+    """Numbers rounded to the upper half of their 32 bits: any size, with about 1/500 of error."""
+    return ((values.astype(np.float32).view(np.uint32) + 0x8000) >> 16).astype(np.uint16)
+
+
+def _long(halves: np.ndarray) -> np.ndarray:
+    return (halves.astype(np.uint32) << 16).view(np.float32)
+
+
+def _parameter_rows(part: int, rows: np.ndarray, changes: np.ndarray) -> pd.DataFrame:
+    """How some rows of parameters and their squares changed, packed in one row."""
+    return pd.DataFrame({"part": [part], "rows": [(rows // PARAMETER_PARTS).astype(np.uint16).tobytes()], "data": [_short(changes).tobytes()]})
+
+
+def _unpacked(part: int, rows: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of parameters, whose remainder is their part, and how they changed."""
+    return np.frombuffer(rows, np.uint16).astype(np.int64) * PARAMETER_PARTS + part, _long(np.frombuffer(data, np.uint16)).reshape(-1, DIMENSIONS + 1)
 
 
 def _mean_rows(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Mean of each parameter row over the blocks that changed it."""
-    rows = np.frombuffer(b"".join(blocks["rows"]), np.int32)
-    values = np.frombuffer(b"".join(blocks["data"]), np.float32).reshape(-1, DIMENSIONS + 1)
+    """Mean change of each parameter row over the blocks that changed it."""
+    part = int(blocks["part"].iloc[0])
+    rows, values = _unpacked(part, b"".join(blocks["rows"]), b"".join(blocks["data"]))
     order = np.lexsort([*values.T, rows])
     found, first, n = np.unique(rows[order], return_index=True, return_counts=True)
     means = np.add.reduceat(values[order].astype(float), first) / n[:, None] if len(found) else values
-    return _parameter_rows(int(blocks["part"].iloc[0]), found, means)
+    return _parameter_rows(part, found, means)
 
 
 def train_network(blocks: DataFrame, clean: int, toxic: int) -> Network:
@@ -291,7 +307,7 @@ def train_network(blocks: DataFrame, clean: int, toxic: int) -> Network:
 
     Both labels weigh the same in all. Only buckets found in ``MIN_TEXTS`` texts are learned;
     the words of a single text would only be learned by heart. In every epoch each block is
-    learned by one task, which starts from the same parameters; their results are averaged.
+    learned by one task, which starts from the same parameters; their changes are averaged.
     """
     counts = blocks.mapInPandas(_word_counts, "bucket int, clean long, toxic long").groupBy("bucket")
     totals = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -310,7 +326,7 @@ def train_network(blocks: DataFrame, clean: int, toxic: int) -> Network:
                 own, own_squares = table.astype(float), squares.astype(float)
                 random = np.random.default_rng(epoch)
                 used = learn(known, own, own_squares, texts, labels.astype(float), weights[labels], random)
-                values = np.hstack([own[used], own_squares[used]]).astype(np.float32)
+                values = np.hstack([own[used] - table[used], own_squares[used] - squares[used]])
                 for part in range(PARAMETER_PARTS):
                     at = used % PARAMETER_PARTS == part
                     yield _parameter_rows(part, used[at], values[at])
@@ -318,8 +334,9 @@ def train_network(blocks: DataFrame, clean: int, toxic: int) -> Network:
         means = blocks.mapInPandas(changed, PARAMETER_SCHEMA).groupBy("part").applyInPandas(_mean_rows, PARAMETER_SCHEMA)
         table, squares = table.copy(), squares.copy()
         for r in means.collect():
-            rows, values = np.frombuffer(r["rows"], np.int32), np.frombuffer(r["data"], np.float32).reshape(-1, DIMENSIONS + 1)
-            table[rows], squares[rows] = values[:, :DIMENSIONS], values[:, DIMENSIONS:]
+            rows, values = _unpacked(r["part"], r["rows"], r["data"])
+            table[rows] += values[:, :DIMENSIONS]
+            squares[rows] += values[:, DIMENSIONS:]
     embeddings, *filters, biases, output = _parts(table, len(known))
     return Network(known, embeddings, tuple(w.astype(float) for w in filters), biases.astype(float), output.astype(float))
 
@@ -363,7 +380,7 @@ def train_toxicity_model(labelled: DataFrame) -> ToxicityModel:
 
     @F.pandas_udf(T.BinaryType())
     def words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: word_buckets(t).tobytes())
+        return texts.map(lambda t: zlib.compress(word_buckets(t).tobytes(), 1))
 
     place = F.xxhash64("text")
     block = F.pmod(F.shiftright(place, 8), F.lit(-(-sum(rows.values()) // BLOCK_TEXTS)))

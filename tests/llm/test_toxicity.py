@@ -7,8 +7,9 @@ import random
 import numpy as np
 import pytest
 
+from stationframe.llm.storage import labelled_rows, with_likely_keys
 from stationframe.llm.toxicity import (
-    LANGUAGES, best_threshold, text_language, toxicity_scores, train_toxicity_model, word_buckets,
+    LANGUAGES, _parameter_rows, _unpacked, best_threshold, text_language, toxicity_scores, train_toxicity_model, word_buckets,
 )
 
 # Made-up words that stand for insults in two languages.
@@ -79,3 +80,23 @@ def test_every_labelled_text_teaches(spark):
     unseen = [(i, text(rng, "en", i % 2, 30)) for i in range(200)]
     got = toxicity_scores(spark.createDataFrame(unseen, "doc_id long, text string"), model).collect()
     assert sum((r.score >= 0.3) == bool(r.doc_id % 2) for r in got) >= 190
+
+
+def test_unlabelled_texts_stay_where_they_are(spark):
+    """All texts with a label are kept before the join, hardly any others, and none is lost in it."""
+    texts = spark.range(-2000, 18000).selectExpr("if(id = 5, null, id) doc_id", "concat('t', id) text").repartition(3)
+    labels = spark.range(-2000, 30000, 20).selectExpr("id doc_id", "id % 3 toxic").union(spark.sql("select null, 1L"))
+    kept = {r.doc_id for r in with_likely_keys(texts, labels, "doc_id").collect()}
+    assert kept >= set(range(-2000, 18000, 20)) and len(kept) < 1010
+    assert labelled_rows(texts, labels, "doc_id").count() == 1000
+    strings = [x.selectExpr("cast(doc_id as string) doc_id") for x in (texts, labels)]
+    assert labelled_rows(*strings, "doc_id").count() == 1000
+
+
+def test_parameter_changes_take_few_bytes():
+    rows, changes = np.arange(1 << 14) * 64 + 3, np.random.default_rng(1).normal(0, 1, (1 << 14, 9)) * 10.0 ** np.arange(-4, 5)
+    packed = _parameter_rows(3, rows, changes).iloc[0]
+    assert len(packed["rows"]) + len(packed["data"]) <= 20 * len(rows)
+    got = _unpacked(3, packed["rows"], packed["data"])
+    assert (got[0] == rows).all()
+    np.testing.assert_allclose(got[1], changes, rtol=0.004)
