@@ -164,3 +164,20 @@ def test_two_sessions_leave_one_copy(scratch, sf0001):
     assert len(glob.glob(f"{scratch}/stationframe/tables/*")) == 2
     written = glob.glob(f"{scratch}/**/*.parquet", recursive=True)
     assert written and all("/stationframe/tables/" in p and "/copy=current/" in p for p in written)
+
+
+def test_trees_learn_from_bounded_cells(spark):
+    """Ten times the training rows make no more cells, and cells hold the mean and number of all rows."""
+    rows = spark.range(4000).selectExpr(
+        "id row_id", "date_add(date'2023-08-01', cast(id % 100 as int)) obs_date", "cast(id % 7 as double) Rainfall",
+        "cast(id % 40 as double) AvgTemp", "50D AvgHumidity", "10D + id % 2 AvgWindSpeed",
+    )
+    many = rows.crossJoin(spark.range(10)).drop("id")
+    cells = []
+    for training in (rows, many):
+        cases = rain_trees.with_features(training)
+        found = rain_trees.training_cells(rain_trees.feature_ranges(cases).transform(cases)).toPandas()
+        assert found["n"].sum() == training.count()
+        assert (found["n"] * found["Rainfall"]).sum() == pytest.approx(training.selectExpr("sum(Rainfall)").first()[0])
+        cells.append(len(found))
+    assert cells[1] <= cells[0] * 1.1 < 4000
