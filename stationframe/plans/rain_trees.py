@@ -45,6 +45,9 @@ def feature_ranges(training: DataFrame) -> Bucketizer:
 
 
 def with_vector(ranged: DataFrame) -> DataFrame:
+    """All ranges in one vector, as numbers: trees would take them for unordered categories."""
+    for name in RANGE_COLUMNS:
+        ranged = ranged.withMetadata(name, {})
     return VectorAssembler(inputCols=list(RANGE_COLUMNS), outputCol="features").transform(ranged)
 
 

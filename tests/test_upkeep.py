@@ -181,3 +181,19 @@ def test_trees_learn_from_bounded_cells(spark):
         assert (found["n"] * found["Rainfall"]).sum() == pytest.approx(training.selectExpr("sum(Rainfall)").first()[0])
         cells.append(len(found))
     assert cells[1] <= cells[0] * 1.1 < 4000
+
+
+def test_trees_learn_from_single_rows(spark, scratch):
+    """One training row is enough, and an endless temperature does no harm."""
+    day = "date'{}' obs_date, {}D Rainfall, {} MinTemp, {} MaxTemp, 50D Humidity9am, 50D Humidity3pm, 3D WindSpeed9am, 3D WindSpeed3pm"
+    endless = "double('Infinity')"
+
+    def row(i, date, rain, t):
+        return spark.sql(f"select {i}L row_id, " + day.format(date, rain, t, t))
+
+    one = row(1, "2023-01-01", 2, "1D").union(row(2, "2024-01-01", 1, "1D"))
+    got = rain_trees.run_rain_trees(spark, one, f"{scratch}/one").collect()
+    assert [(r.row_id, r.prediction) for r in got] == [(2, pytest.approx(2.0))]
+    more = one.union(row(3, "2023-11-01", 4, endless)).union(row(4, "2024-01-02", 4, endless))
+    got = rain_trees.run_rain_trees(spark, more, f"{scratch}/more").collect()
+    assert len(got) == 2 and all(0 <= r.prediction <= 8 for r in got)
